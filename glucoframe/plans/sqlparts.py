@@ -23,6 +23,9 @@ def site_key(expr: str) -> str:
 SITES = f"""site_keys AS (SELECT {site_key('site_code')} AS k, min(site_code) AS site, min(region) AS region
     FROM sites WHERE site_code IS NOT NULL GROUP BY 1)"""
 
+# Codebook check order: the label first, then the features by position.
+FEATURES_AND_LABEL = (LABEL, *FEATURES)
+
 FEATURE_ARRAY = "[" + ", ".join(f"{f}::DOUBLE" for f in FEATURES) + "]"
 
 
