@@ -7,6 +7,7 @@ lets Spark prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -121,17 +122,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory). Jobs that
-    must survive lost executors write their intermediate state here, never to a machine-local
-    temporary folder.
+    must survive lost executors write their intermediate state here. On a cluster it must be
+    set to a folder every executor can reach; only a local-mode session without one gets a
+    fresh scratch folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder every executor can reach."
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach."
-        )
     return root.rstrip("/")
 
 
