@@ -67,13 +67,15 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> D
         *[F.array_position(names, c.lower()).cast("int").alias(f"_idx_{i}") for i, c in enumerate(columns)])
 
 
-def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
+def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
+                   headers: DataFrame | None = None) -> DataFrame:
     """Every line with its file's header facts, its fields and its kind.
 
     Kinds: blank, header, repeated_header, field_count (not exactly len(columns) fields),
-    bad_value (a field neither missing nor a finite number) or data.
+    bad_value (a field neither missing nor a finite number) or data. ``headers`` (as from
+    :func:`file_headers`) may be given when the lines are only part of their files.
     """
-    headers = small_side(file_headers(lines, columns))
+    headers = small_side(file_headers(lines, columns) if headers is None else headers)
     t = F.regexp_replace("line", "\r$", "")
     base = lines.select("file_name", "line_no", "line", t.alias("_t")).join(headers, "file_name", "left")
     fields = F.split("_t", ",", -1)
