@@ -106,6 +106,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Version of the folder layout under the shared root; a new layout never reads an older one.
+LAYOUT_VERSION = "v1"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -147,4 +151,4 @@ def job_root(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     if out_dir:
         return out_dir.rstrip("/")
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/glucoframe/{tag}"
+    return f"{shared_root(spark)}/glucoframe/{LAYOUT_VERSION}/{tag}"
