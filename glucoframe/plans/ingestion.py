@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import KEY, SURVEY_COLUMNS
-from glucoframe.operators import profile as pr
 from glucoframe.operators.current import latest_revision
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources import store
@@ -39,25 +38,24 @@ def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Over lines with exactly 22 fields (blank and header lines skipped): int when every non-empty
     field is a signed integer within 32 bits, double when every one is a finite number, else
-    string. One aggregate pass computes all columns; the wide row is then unpivoted.
+    string. Lines are exploded into (column, field) pairs and aggregated per column.
     """
     lines = _classified(spark, tables_dir).where(F.col("kind").isin(cl.DATA, cl.BAD_VALUE))
-    aggs = []
-    for i, _ in enumerate(SURVEY_COLUMNS):
-        f = cl.field_of(i)
-        present = f.isNotNull() & (f != "")
-        is_int = f.rlike(cl.INTEGER_RE) & f.try_cast("int").isNotNull()
-        aggs += [F.count_if(present).cast("long").alias(f"v{i}"),
-                 F.count_if(f == "").cast("long").alias(f"m{i}"),
-                 F.coalesce(F.bool_and(~present | is_int), F.lit(True)).alias(f"i{i}"),
-                 F.coalesce(F.bool_and(~present | cl.is_number(f)), F.lit(True)).alias(f"d{i}")]
-    wide = lines.agg(*aggs)
-    for i, _ in enumerate(SURVEY_COLUMNS):
-        wide = wide.withColumn(f"t{i}", F.when(F.col(f"v{i}") == 0, "string")
-                               .when(F.col(f"i{i}"), "int").when(F.col(f"d{i}"), "double").otherwise("string"))
-    items = [({"column_name": c}, {"inferred_type": f"t{i}", "values": f"v{i}", "missing": f"m{i}"})
-             for i, c in enumerate(SURVEY_COLUMNS)]
-    return pr.unpivot_rows(wide, [], items)
+    f = F.col("field")
+    present = f != ""
+    agg = cl.field_facts(lines).groupBy("column_name").agg(
+        F.count_if(present).cast("long").alias("values"),
+        F.count_if(~present).cast("long").alias("missing"),
+        F.bool_and(~present | (f.rlike(cl.INTEGER_RE) & f.try_cast("int").isNotNull())).alias("all_int"),
+        F.bool_and(~present | cl.is_number(f)).alias("all_num"))
+    inferred = (F.when(F.col("values") == 0, "string").when(F.col("all_int"), "int")
+                .when(F.col("all_num"), "double").otherwise("string"))
+    # Columns that appear on no line still get a row (typed string, no values).
+    names = spark.createDataFrame([(c,) for c in SURVEY_COLUMNS], "column_name string")
+    out = names.join(agg, "column_name", "left")
+    return out.select("column_name", F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
+                      F.coalesce("values", F.lit(0)).cast("long").alias("values"),
+                      F.coalesce("missing", F.lit(0)).cast("long").alias("missing"))
 
 
 def parse_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

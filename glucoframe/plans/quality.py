@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import KEY, LABEL
-from glucoframe.operators import profile as pr
 from glucoframe.operators import quality as qa
 from glucoframe.operators.current import latest_revision
 from glucoframe.operators.sites import attach_site
@@ -18,22 +17,22 @@ from glucoframe.sources.tables import job_root, read_table
 def codebook_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per codebook column, stored rows that are null, NaN, coded, out of range, fractional or ok.
 
-    One aggregate pass computes the six counts of all 22 columns; the wide row is then unpivoted.
+    Each row yields one (column, outcome) pair per codebook column; the pairs are counted with a
+    partial aggregate fused to the explode, so only (column, outcome) counts are shuffled. The
+    final pivot runs over at most 22 x 6 rows.
     """
     cb = codebook(spark, tables_dir)
     raw = responses(spark, tables_dir)
-    entries = list(cb.entries)
-    aggs = []
-    for i, e in enumerate(entries):
-        v = qa.violation(e)
-        aggs += [F.count_if(v == c).cast("long").alias(f"_{i}_{c}") for c in qa.CHECKS]
-        aggs.append(F.count_if(v.isNull()).cast("long").alias(f"_{i}_ok"))
-    wide = raw.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(e.column_name).alias("column_name"),
+                               F.coalesce(qa.violation(e), F.lit("ok")).alias("outcome"))
+                      for e in cb.entries])
+    counts = (raw.select(F.explode(pairs).alias("p")).groupBy("p.column_name", "p.outcome")
+              .agg(F.count("*").alias("n")))
     names = {"null": "nulls", "nan": "nans", "coded": "coded", "out_of_range": "out_of_range",
              "fractional": "fractional", "ok": "ok"}
-    items = [({"column_name": e.column_name}, {names[c]: f"_{i}_{c}" for c in (*qa.CHECKS, "ok")})
-             for i, e in enumerate(entries)]
-    return pr.unpivot_rows(wide, [], items)
+    return counts.groupBy("column_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col("outcome") == c, F.col("n"))), F.lit(0)).cast("long").alias(out)
+          for c, out in names.items()])
 
 
 def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

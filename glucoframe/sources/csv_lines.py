@@ -80,10 +80,7 @@ def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
     base = lines.select("file_name", "line_no", "line", t.alias("_t")).join(headers, "file_name", "left")
     fields = F.split("_t", ",", -1)
     n = len(columns)
-    ok_fields = [is_missing_token(F.col("_fields")[i]) | is_number(F.col("_fields")[i]) for i in range(n)]
-    all_ok = ok_fields[0]
-    for c in ok_fields[1:]:
-        all_ok = all_ok & c
+    all_ok = ~F.exists("_fields", lambda f: ~(is_missing_token(f) | is_number(f)))
     kind = (F.when(F.col("_t").rlike(r"^\s*$"), F.lit(BLANK))
             .when(F.col("line_no") == F.col("header_no"), F.lit(HEADER))
             .when(_normalised_header(F.col("_t")) == F.col("header_norm"), F.lit(REPEATED_HEADER))
@@ -95,7 +92,17 @@ def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
 
 def field_of(column_index: int) -> Column:
     """The raw field of canonical column ``column_index`` on a classified line."""
-    return F.element_at(F.col("_fields"), F.col(f"_idx_{column_index}"))
+    return F.try_element_at(F.col("_fields"), F.col(f"_idx_{column_index}"))
+
+
+def field_facts(classified: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
+    """One row per field of each line: the canonical column it belongs to (by the file's header)
+    and the raw field text. Each line is split once; fields under no canonical name are dropped."""
+    canonical = F.create_map(*[x for c in columns for x in (F.lit(c.lower()), F.lit(c))])
+    per = classified.select(F.split("header_norm", ",", -1).alias("_names"),
+                            F.posexplode("_fields").alias("_pos", "field"))
+    return (per.select(canonical[F.get(F.col("_names"), F.col("_pos"))].alias("column_name"), "field")
+            .where(F.col("column_name").isNotNull()))
 
 
 def typed_rows(classified: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
