@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import safe_ratio
 from glucoframe.operators.prefix import prefix_sums
+from glucoframe.operators.sizing import materialize
 
 CONFUSION = ("tp", "tn", "fp", "fn")
 
@@ -97,26 +98,43 @@ def with_rate_metrics(confusion: DataFrame) -> DataFrame:
     )
 
 
-def _usable(score_col: str, label_col: str) -> Column:
-    s, y = F.col(score_col), F.col(label_col)
-    return s.isNotNull() & ~F.isnan(s) & y.isin(0.0, 1.0)
+def score_summary(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
+                  label_col: str = "label", pred_col: str | None = "prediction",
+                  materialized: bool = True) -> DataFrame:
+    """Per (group, distinct score): positives, negatives and, when a prediction column is given,
+    the four confusion cells.
 
-
-def score_label_counts(scored: DataFrame, group_cols: Sequence[str], score_col: str,
-                       label_col: str = "label") -> DataFrame:
-    """Positives and negatives per (group, distinct score); NULL/NaN scores are left out."""
+    This one aggregate is all the evaluation needs from the scored rows: confusion counts are its
+    sums, and ROC/PR measures run over its distinct scores. It is computed once (partial
+    aggregation before the shuffle) and checkpointed, so the scored rows are scanned once
+    however many measures are derived. NULL and NaN scores keep a row of their own (they count
+    for confusion, never for ranking).
+    """
     y = F.col(label_col)
-    return (scored.where(_usable(score_col, label_col))
-            .groupBy(*group_cols, F.col(score_col).alias("score"))
-            .agg(F.count_if(y == 1).cast("long").alias("pos"),
-                 F.count_if(y == 0).cast("long").alias("neg")))
+    aggs = [F.count_if(y == 1).cast("long").alias("pos"), F.count_if(y == 0).cast("long").alias("neg")]
+    if pred_col is not None:
+        p = F.col(pred_col)
+        aggs += [F.count_if((p == 1) & (y == 1)).cast("long").alias("tp"),
+                 F.count_if((p == 0) & (y == 0)).cast("long").alias("tn"),
+                 F.count_if((p == 1) & (y == 0)).cast("long").alias("fp"),
+                 F.count_if((p == 0) & (y == 1)).cast("long").alias("fn")]
+    summary = scored.groupBy(*group_cols, F.col(score_col).alias("score")).agg(*aggs)
+    return materialize(summary) if materialized else summary
+
+
+def confusion_from_summary(summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    return summary.groupBy(*group_cols).agg(*[F.sum(c).cast("long").alias(c) for c in CONFUSION])
 
 
-def cumulative_score_counts(scored: DataFrame, group_cols: Sequence[str], score_col: str,
-                            label_col: str = "label") -> DataFrame:
-    """Per (group, distinct score): pos, neg, and pos_below / neg_below of lower scores."""
-    counts = score_label_counts(scored, group_cols, score_col, label_col)
-    return prefix_sums(counts, group_cols, "score", ["pos", "neg"])
+def _ranked(summary: DataFrame) -> DataFrame:
+    s = F.col("score")
+    return summary.where(s.isNotNull() & ~F.isnan(s) & ((F.col("pos") + F.col("neg")) > 0))
+
+
+def cumulative_counts(summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Per (group, distinct usable score): pos, neg, and pos_below / neg_below of lower scores."""
+    ranked = _ranked(summary).select(*group_cols, "score", "pos", "neg")
+    return prefix_sums(ranked, group_cols, "score", ["pos", "neg"])
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -133,11 +151,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
                          *[F.col(f"_r.`{c}`").alias(c) for c in rest])
 
 
-def group_keys(scored: DataFrame, group_cols: Sequence[str], label_col: str = "label") -> DataFrame:
-    """The groups that have at least one labelled row."""
-    return scored.where(F.col(label_col).isNotNull()).groupBy(*group_cols).agg(F.lit(1).alias("_one")).drop("_one")
-
-
 def _grouped(scored: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
     """Give an ungrouped evaluation one constant group, so per-group code serves both cases."""
     if group_cols:
@@ -145,35 +158,42 @@ def _grouped(scored: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, l
     return scored.withColumn("_all", F.lit(0)), ["_all"], ["_all"]
 
 
-def auc_roc(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
-            label_col: str = "label", out: str = "auc_roc") -> DataFrame:
-    """Exact area under the ROC curve per group, ties counting one half.
+def _auc_from(num: Column, p: Column, n: Column) -> Column:
+    p, n = F.coalesce(p, F.lit(0)), F.coalesce(n, F.lit(0))
+    return (F.when(p == 0, F.lit(0.0)).when(n == 0, F.lit(1.0))
+            .otherwise(num / (p.cast("double") * n.cast("double"))))
 
-    AUC = sum over distinct scores of pos * (negatives scoring lower + neg / 2), divided by
-    P * N. With no negatives it is 1.0; with no positives 0.0.
+
+def auc_from_summary(summary: DataFrame, group_cols: Sequence[str], out: str = "auc_roc") -> DataFrame:
+    """Exact ROC AUC per group of a :func:`score_summary`, ties counting one half.
+
+    AUC = sum over distinct scores of pos * (negatives scoring lower + neg / 2), over P * N.
+    With no negatives it is 1.0; with no positives (or no usable score) 0.0.
     """
-    scored, group_cols, extra = _grouped(scored, group_cols)
-    cum = cumulative_score_counts(scored, group_cols, score_col, label_col)
+    cum = cumulative_counts(summary, group_cols)
     parts = cum.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    res = _null_safe_join(group_keys(scored, group_cols, label_col), parts, group_cols, "left")
-    res = res.select(*group_cols, _auc_from(F.col("_num"), F.col("_p"), F.col("_n")).alias(out))
-    return res.drop(*extra)
+    keys = summary.select(*group_cols).distinct()
+    res = _null_safe_join(keys, parts, group_cols, "left")
+    return res.select(*group_cols, _auc_from(F.col("_num"), F.col("_p"), F.col("_n")).alias(out))
 
 
-def _auc_from(num: Column, p: Column, n: Column) -> Column:
-    p, n = F.coalesce(p, F.lit(0)), F.coalesce(n, F.lit(0))
-    return (F.when(p == 0, F.lit(0.0)).when(n == 0, F.lit(1.0))
-            .otherwise(num / (p.cast("double") * n.cast("double"))))
+def auc_roc(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
+            label_col: str = "label", out: str = "auc_roc") -> DataFrame:
+    """Exact area under the ROC curve per group of scored rows (see :func:`auc_from_summary`)."""
+    scored, group_cols, extra = _grouped(scored, group_cols)
+    summary = score_summary(scored, group_cols, score_col, label_col, pred_col=None)
+    return auc_from_summary(summary, group_cols, out).drop(*extra)
 
 
 def roc_curve(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
               label_col: str = "label") -> DataFrame:
     """One ROC point per (group, distinct score t): tpr and fpr of calling score >= t positive."""
     scored, group_cols, extra = _grouped(scored, group_cols)
-    cum = cumulative_score_counts(scored, group_cols, score_col, label_col)
-    totals = cum.groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    summary = score_summary(scored, group_cols, score_col, label_col, pred_col=None)
+    cum = cumulative_counts(summary, group_cols)
+    totals = _ranked(summary).groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     j = _null_safe_join(cum, totals, group_cols)
     res = j.select(*group_cols, F.col("score").alias("threshold"),
                    safe_ratio(F.col("_p") - F.col("pos_below"), F.col("_p")).alias("tpr"),
@@ -190,8 +210,9 @@ def auc_pr(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_s
     no positives get 0.0.
     """
     scored, group_cols, extra = _grouped(scored, group_cols)
-    cum = cumulative_score_counts(scored, group_cols, score_col, label_col)
-    totals = cum.groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    summary = score_summary(scored, group_cols, score_col, label_col, pred_col=None)
+    cum = cumulative_counts(summary, group_cols)
+    totals = _ranked(summary).groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     j = _null_safe_join(cum, totals, group_cols)
     tp = F.col("_p") - F.col("pos_below")
     fp = F.col("_n") - F.col("neg_below")
@@ -201,7 +222,7 @@ def auc_pr(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_s
     rec, rec_prev = safe_ratio(tp, F.col("_p")), safe_ratio(tp_prev, F.col("_p"))
     area = j.groupBy(*group_cols).agg(
         F.sum((rec - rec_prev) * (prec + prec_prev) / F.lit(2.0)).alias(out))
-    res = _null_safe_join(group_keys(scored, group_cols, label_col), area, group_cols, "left")
+    res = _null_safe_join(summary.select(*group_cols).distinct(), area, group_cols, "left")
     return res.select(*group_cols, F.coalesce(F.col(out), F.lit(0.0)).alias(out)).drop(*extra)
 
 
@@ -215,7 +236,8 @@ def auc_roc_binned(scored: DataFrame, group_cols: Sequence[str], score_col: str
     per group.
     """
     scored, group_cols, extra = _grouped(scored, group_cols)
-    counts = score_label_counts(scored, group_cols, score_col, label_col).withColumn("one", F.lit(1))
+    summary = score_summary(scored, group_cols, score_col, label_col, pred_col=None)
+    counts = _ranked(summary).select(*group_cols, "score", "pos", "neg").withColumn("one", F.lit(1))
     ranked = prefix_sums(counts, group_cols, "score", ["one"])
     sizes = counts.groupBy(*group_cols).agg(F.count("*").alias("_d"))
     j = _null_safe_join(ranked, sizes, group_cols)
@@ -224,17 +246,27 @@ def auc_roc_binned(scored: DataFrame, group_cols: Sequence[str], score_col: str
     binned = (j.withColumn("_bin", F.floor(rank_desc / grouping).cast("long"))
                .groupBy(*group_cols, "_bin")
                .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    # Bins ascend with falling scores, so negatives scoring lower sit in later bins.
+    # Bins ascend with falling scores, so negatives scoring lower sit in later bins; each
+    # group holds at most about num_bins rows here.
     after = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(1, Window.unboundedFollowing)
     withlow = binned.withColumn("neg_below", F.coalesce(F.sum("neg").over(after), F.lit(0)))
     parts = withlow.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    res = _null_safe_join(group_keys(scored, group_cols, label_col), parts, group_cols, "left")
+    res = _null_safe_join(summary.select(*group_cols).distinct(), parts, group_cols, "left")
     res = res.select(*group_cols, _auc_from(F.col("_num"), F.col("_p"), F.col("_n")).alias(out))
     return res.drop(*extra)
 
 
+def confusion_and_auc(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
+                      label_col: str = "label", pred_col: str = "prediction") -> DataFrame:
+    """Confusion counts and exact AUC per group from one pass over the scored rows."""
+    summary = score_summary(scored, group_cols, score_col, label_col, pred_col)
+    conf = confusion_from_summary(summary, group_cols)
+    auc = auc_from_summary(summary, group_cols)
+    return _null_safe_join(conf, auc, group_cols, "left")
+
+
 def threshold_sweep(scored: DataFrame, group_cols: Sequence[str], prob_col: str = "probability",
                     label_col: str = "label", steps: int = 20) -> DataFrame:
     """Confusion counts when rows with ``probability >= k/steps`` are called positive, k = 1..steps-1.

@@ -1,4 +1,4 @@
-"""Size-checked broadcast: broadcast a side of a join only when it is proven small."""
+"""Size-checked broadcast, and materialisation of intermediate results in the shared folder."""
 
 from __future__ import annotations
 
@@ -18,3 +18,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for intermediate tables that several branches of a job read (so the input is scanned
+    once) and that must survive lost executors without recomputing their whole lineage.
+    """
+    from glucoframe.sources.tables import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

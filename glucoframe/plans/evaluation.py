@@ -100,10 +100,9 @@ def _runs(spark, tables_dir) -> DataFrame:
 def metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every evaluation measure per run: the result record of a training run, without timings."""
     scored = scored_rows(spark, tables_dir)
-    conf = ev.with_rate_metrics(ev.confusion_counts(scored, RUN))
-    auc = ev.auc_roc(scored, RUN, "raw_score")
+    conf = ev.with_rate_metrics(ev.confusion_and_auc(scored, RUN))
     runs = _runs(spark, tables_dir)
-    j = conf.join(auc, "run_id", "left").join(runs, "run_id", "left")
+    j = conf.join(runs, "run_id", "left")
     return j.select(
         "run_id", "algorithm", "nodes", "accuracy", "auc_roc",
         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
@@ -133,9 +132,7 @@ def _scores_with_current(spark, tables_dir, columns) -> DataFrame:
 
 
 def _confusion_and_auc(scored: DataFrame, groups: list[str]) -> DataFrame:
-    conf = ev.confusion_counts(scored, groups)
-    auc = ev.auc_roc(scored, groups, "raw_score")
-    return ev._null_safe_join(conf, auc, groups, "left").select(
+    return ev.confusion_and_auc(scored, groups).select(
         *groups, "tp", "tn", "fp", "fn", ev.accuracy().alias("accuracy"), "auc_roc")
 
 
@@ -155,11 +152,10 @@ def metrics_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs ranked by exact AUC (equal AUC shares a rank), with accuracy and weighted F1."""
     scored = scored_rows(spark, tables_dir)
-    conf = ev.confusion_counts(scored, RUN).select(
-        "run_id", ev.accuracy().alias("accuracy"), ev.weighted_f1().alias("weighted_f1"))
-    auc = ev.auc_roc(scored, RUN, "raw_score")
+    conf = ev.confusion_and_auc(scored, RUN).select(
+        "run_id", "auc_roc", ev.accuracy().alias("accuracy"), ev.weighted_f1().alias("weighted_f1"))
     runs = _runs(spark, tables_dir).select("run_id", "algorithm")
-    board = conf.join(auc, "run_id", "left").join(runs, "run_id", "left")
+    board = conf.join(runs, "run_id", "left")
     # One row per run: the ranking window covers the (small) list of runs, not scored rows.
     rank = F.rank().over(Window.orderBy(F.col("auc_roc").desc_nulls_last())).cast("int")
     return board.select("run_id", "algorithm", "auc_roc", "accuracy", "weighted_f1", rank.alias("rank"))
@@ -246,7 +242,8 @@ def node_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct scored rows whose respondent has no survey row at all (an anti join)."""
     scores = read_table(spark, tables_dir, "model_scores").select("score_id", "run_id", "respondent_id")
-    known = read_table(spark, tables_dir, "survey_responses").select("respondent_id")
+    # Distinct ids first: a respondent with many rows collapses before the join shuffle.
+    known = read_table(spark, tables_dir, "survey_responses").select("respondent_id").distinct()
     return scores.join(known, "respondent_id", "left_anti").dropDuplicates(["score_id"]).select(
         "score_id", "run_id", "respondent_id")
 

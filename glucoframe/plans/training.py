@@ -111,9 +111,8 @@ def score_and_store(splits: Splits, model, algorithm: str, run_id: str, split: s
 
 def metrics_rows(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Metric record columns per group of scored test rows (label, prediction, raw_score)."""
-    conf = ev.with_rate_metrics(ev.confusion_counts(scored, group))
-    auc = ev.auc_roc(scored, group, "raw_score")
-    return conf.join(auc, list(group), "left").select(
+    conf = ev.with_rate_metrics(ev.confusion_and_auc(scored, group))
+    return conf.select(
         *group, "accuracy", "auc_roc", F.col("weighted_precision").alias("precision"),
         F.col("weighted_recall").alias("recall"), F.col("weighted_f1").alias("f1"),
         "sensitivity", "specificity", "tp", "tn", "fp", "fn")
