@@ -64,3 +64,20 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features", keep: Sequence[str] = ()) -> DataFrame:
     """Pack features into one ``array<double>`` column in the given order."""
     return df.select(*keep, feature_array(features).alias(out))
+
+
+def mllib_feature_pipeline(features: Sequence[str], output: str = "features"):
+    """The same preparation as MLlib stages: assemble (skipping rows with NULL/NaN features) and
+    standardise with centring and the sample standard deviation.
+
+    Returns an unfitted ``Pipeline``; ``fit`` computes the moments in one pass (MLlib's summariser)
+    and the fitted model adds a vector column. Use it to hand a whole preparation to MLlib
+    tooling (model persistence, cross-validation); :class:`Scaler` gives the same numbers as
+    plain columns.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    assembler = VectorAssembler(inputCols=list(features), outputCol=f"{output}_raw", handleInvalid="skip")
+    scaler = StandardScaler(inputCol=f"{output}_raw", outputCol=output, withMean=True, withStd=True)
+    return Pipeline(stages=[assembler, scaler])
