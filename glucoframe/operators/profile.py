@@ -56,6 +56,19 @@ def feature_label_correlation(df: DataFrame, features: Sequence[str], label: str
     return unpivot_rows(wide, [], items)
 
 
+def pairwise_correlation(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair (a before b in the given order); NULL when either
+    feature is constant. All pairs are aggregates of one pass over ``df``."""
+    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
+    aggs = [F.var_pop(f).alias(f"_v{i}") for i, f in enumerate(features)]
+    aggs += [F.corr(features[i], features[j]).alias(f"_c{i}_{j}") for i, j in pairs]
+    wide = df.agg(*aggs)
+    wide = wide.select(*[F.when((F.col(f"_v{i}") > 0) & (F.col(f"_v{j}") > 0), F.col(f"_c{i}_{j}")).alias(f"_c{i}_{j}")
+                         for i, j in pairs])
+    items = [({"feature_a": features[i], "feature_b": features[j]}, {"correlation": f"_c{i}_{j}"}) for i, j in pairs]
+    return unpivot_rows(wide, [], items)
+
+
 def feature_values_long(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (input row, feature): ``feature`` name and its ``value``, plus ``keep`` columns.
 

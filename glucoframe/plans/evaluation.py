@@ -143,6 +143,20 @@ def metrics_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _confusion_and_auc(scored, ["run_id", "region"])
 
 
+def metrics_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, accuracy and AUC per run and matched site of the respondent's current row
+    (unmatched or missing codes form one group with site_code NULL)."""
+    scored = scored_rows(spark, tables_dir).join(_current_site(spark, tables_dir), "respondent_id")
+    return _confusion_and_auc(scored, ["run_id", "site_code"])
+
+
+def _current_site(spark, tables_dir) -> DataFrame:
+    responses = read_table(spark, tables_dir, "survey_responses").select("respondent_id", "revision", "site_code")
+    current = latest_revision(responses).drop("revision")
+    matched = attach_site(current, read_table(spark, tables_dir, "sites"))
+    return matched.select("respondent_id", F.col("site").alias("site_code"))
+
+
 def metrics_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts, accuracy and AUC per run and survey year of the respondent's current row."""
     scored = _scores_with_current(spark, tables_dir, ["survey_year"])
@@ -378,6 +392,7 @@ FROM conf c LEFT JOIN ap a ON c.run_id = a.run_id AND c.grp IS NOT DISTINCT FROM
 
 METRICS_BY_REGION_SQL = _group_metrics_sql("k.region", "region", True)
 METRICS_BY_YEAR_SQL = _group_metrics_sql("c.survey_year", "survey_year", False)
+METRICS_BY_SITE_SQL = _group_metrics_sql("k.site", "site_code", True)
 
 NODE_COUNT_CONSISTENCY_SQL = """WITH scored AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL),
 per AS (SELECT e.algorithm, e.nodes, s.respondent_id, min(prediction) AS pmin, max(prediction) AS pmax,

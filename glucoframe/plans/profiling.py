@@ -109,6 +109,23 @@ def keyed_splits(spark: SparkSession, tables_dir: str, columns=(), seed: int = 4
             .withColumn("split", split_name("bucket", weights)))
 
 
+def split_feature_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """n, mean and sample sd of each raw feature per keyed split, to confirm the unstratified
+    split keeps the feature distributions as well as the class balance."""
+    feats = codebook(spark, tables_dir).feature_names
+    rows = keyed_splits(spark, tables_dir)
+    return pr.feature_moments(rows, feats, by=["split"]).select("split", "feature", "n", "mean", "sd")
+
+
+def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of features (in codebook order, a before b) over valid
+    current rows, NULL when either feature is constant: collinear indicators show here before
+    they destabilise an unregularised logistic regression. One aggregate pass for all pairs."""
+    feats = codebook(spark, tables_dir).feature_names
+    valid = valid_current(spark, tables_dir, features=feats)
+    return pr.pairwise_correlation(valid, feats)
+
+
 def split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid current respondent's bucket and split, from a hash of seed and key only."""
     return keyed_splits(spark, tables_dir).select(KEY, "bucket", "split")
@@ -206,3 +223,19 @@ _SCALED = "[" + ", ".join(
 
 STANDARDIZE_FEATURES_SQL = f"""WITH {q.VALID}, st AS (SELECT {_STATS} FROM valid)
 SELECT respondent_id, {LABEL} AS label, {_SCALED} AS features FROM valid, st"""
+
+SPLIT_FEATURE_BALANCE_SQL = f"""WITH {q.VALID}, fv AS ({q.feature_rows('valid', f', {q.SPLIT} AS split')})
+SELECT split, feature, count(*)::BIGINT AS n, avg(value) AS mean, stddev_samp(value) AS sd FROM fv GROUP BY split, feature"""
+
+
+def _pairs_sql() -> str:
+    feats = q.FEATURES
+    parts = []
+    for i, a in enumerate(feats):
+        for b in feats[i + 1:]:
+            parts.append(f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b,
+  CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({a}, {b}) END AS correlation FROM valid""")
+    return f"WITH {q.VALID} " + "\nUNION ALL ".join(parts)
+
+
+FEATURE_CORRELATION_MATRIX_SQL = _pairs_sql()

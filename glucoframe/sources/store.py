@@ -25,13 +25,12 @@ def digest(settings: dict) -> str:
 def source_snapshot(spark: SparkSession, path: str) -> str:
     """A fingerprint of the files behind ``path``: count plus a hash of (path, size, mtime).
 
-    Uses Spark's hidden file-metadata column, so only file listings and footers are read and
-    the result is two numbers, whatever the number of files.
+    Uses Spark's binary-file listing without its content column, so no file is opened: the
+    cost is a listing, and the result is two numbers whatever the number of files.
     """
-    meta = spark.read.parquet(path).select(
-        F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
-        F.col("_metadata.file_modification_time").alias("t")).distinct()
-    row = meta.agg(F.count("*").alias("n"), F.sum(F.xxhash64("p", "s", "t").cast("decimal(38,0)")).alias("h")).first()
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = files.agg(F.count("*").alias("n"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}:{row['h']}"
 
 

@@ -25,6 +25,8 @@ CASES = [
     (prof.split_assignment, prof.SPLIT_ASSIGNMENT_SQL),
     (prof.split_sizes, prof.SPLIT_SIZES_SQL),
     (prof.split_class_balance, prof.SPLIT_CLASS_BALANCE_SQL),
+    (prof.split_feature_balance, prof.SPLIT_FEATURE_BALANCE_SQL),
+    (prof.feature_correlation_matrix, prof.FEATURE_CORRELATION_MATRIX_SQL),
     (prof.assemble_features, prof.ASSEMBLE_FEATURES_SQL),
     (prof.standardize_features, prof.STANDARDIZE_FEATURES_SQL),
     (qa.codebook_violations, qa.CODEBOOK_VIOLATIONS_SQL),
@@ -47,6 +49,7 @@ CASES = [
     (ev.metrics_report, ev.METRICS_REPORT_SQL),
     (ev.metrics_by_region, ev.METRICS_BY_REGION_SQL),
     (ev.metrics_by_year, ev.METRICS_BY_YEAR_SQL),
+    (ev.metrics_by_site, ev.METRICS_BY_SITE_SQL),
     (ev.model_leaderboard, ev.MODEL_LEADERBOARD_SQL),
     (ev.majority_class_baseline, ev.MAJORITY_CLASS_BASELINE_SQL),
     (ev.model_disagreement, ev.MODEL_DISAGREEMENT_SQL),
