@@ -73,13 +73,19 @@ def test_prefix_sums_match_brute_force(spark):
         for v in vals:
             rows.append((g, v, rnd.randint(0, 5)))
     df = spark.createDataFrame(rows, "g string, x double, w long")
-    got = {(r.g, r.x): r.w_below for r in prefix_sums(df, ["g"], "x", ["w"]).collect()}
-    for g, x, _ in rows:
-        want = sum(w for g2, x2, w in rows if g2 == g and x2 < x)
-        assert got[(g, x)] == want
+    # Both strategies: nested value ranges (forced with a zero bound) and the single window.
+    for bound in (0, 10_000):
+        got = {(r.g, r.x): r.w_below for r in prefix_sums(df, ["g"], "x", ["w"], bound).collect()}
+        for g, x, _ in rows:
+            want = sum(w for g2, x2, w in rows if g2 == g and x2 < x)
+            assert got[(g, x)] == want
 
 
-def test_auc_matches_brute_force_random(spark):
+@pytest.mark.parametrize("single_window_max_rows", [0, 2_000_000])
+def test_auc_matches_brute_force_random(spark, monkeypatch, single_window_max_rows):
+    from glucoframe.operators import prefix
+
+    monkeypatch.setattr(prefix, "SINGLE_WINDOW_MAX_ROWS", single_window_max_rows)
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 1), 0, round(rnd.gauss(0, 1), 1)) for _ in range(400)]
     df = _frame(spark, rows)

@@ -41,7 +41,11 @@ def brute_auc(pairs):
     return total / (len(pos) * len(neg))
 
 
-def test_auc_with_a_hot_run_tied_scores_and_copies(spark):
+@pytest.mark.parametrize("single_window_max_rows", [0, 2_000_000])
+def test_auc_with_a_hot_run_tied_scores_and_copies(spark, monkeypatch, single_window_max_rows):
+    from glucoframe.operators import prefix
+
+    monkeypatch.setattr(prefix, "SINGLE_WINDOW_MAX_ROWS", single_window_max_rows)
     rnd = random.Random(3)
     rows, sid = [], 0
     for run, n in (("hot", 30000), ("a", 3000), ("b", 3000)):
