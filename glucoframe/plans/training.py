@@ -20,6 +20,9 @@ from glucoframe.plans.preparation import ensure_prepared
 from glucoframe.sources import store
 from glucoframe.sources.tables import job_root, read_table
 
+# The experiment settings table lists a handful of runs; refuse anything far larger.
+MAX_CONFIGURED_RUNS = 1_000
+
 METRIC_COLUMNS = ("run_label", "algorithm", "accuracy", "auc_roc", "precision", "recall", "f1",
                   "sensitivity", "specificity", "tp", "tn", "fp", "fn", "train_time", "pred_time")
 ARCHITECTURE = {"mlp": "21->32->16->2"}
@@ -35,6 +38,19 @@ def run_settings(spark: SparkSession, tables_dir: str, algorithm: str, nodes: in
     return mdl.estimator_settings_from_run(row[0])[1]
 
 
+def _configured_runs(spark: SparkSession, tables_dir: str, columns=None, distinct: bool = False):
+    """Rows of the (small, fixed-size) experiment settings table, behind a row-count guard."""
+    runs = read_table(spark, tables_dir, "experiment_runs")
+    if columns:
+        runs = runs.select(*columns)
+    if distinct:
+        runs = runs.distinct()
+    rows = runs.limit(MAX_CONFIGURED_RUNS + 1).collect()
+    if len(rows) > MAX_CONFIGURED_RUNS:
+        raise ValueError(f"experiment_runs has more than {MAX_CONFIGURED_RUNS} rows")
+    return rows
+
+
 class Splits:
     """The stored splits of one prepared dataset, read once and shared by every model."""
 
@@ -254,8 +270,7 @@ def select_model_on_validation(spark: SparkSession, tables_dir: str) -> DataFram
     name) and report its test AUC beside. Test rows never influence the choice."""
     splits = Splits(spark, tables_dir)
     try:
-        algorithms = sorted(r.algorithm for r in read_table(spark, tables_dir, "experiment_runs")
-                            .select("algorithm").distinct().collect())
+        algorithms = sorted(r.algorithm for r in _configured_runs(spark, tables_dir, ["algorithm"], distinct=True))
         for alg in algorithms:
             model = fitted_model(splits, alg, run_settings(spark, tables_dir, alg))
             for split in ("validation", "test"):
@@ -281,7 +296,7 @@ def training_time_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     half the session's cores), which is how more executors change a fit on a cluster; on a real
     cluster, run it in sessions of the matching size for absolute figures.
     """
-    runs = read_table(spark, tables_dir, "experiment_runs").orderBy("algorithm", "nodes").collect()
+    runs = sorted(_configured_runs(spark, tables_dir), key=lambda r: (r["algorithm"], r["nodes"], r["run_id"]))
     base = max(1, spark.sparkContext.defaultParallelism // 2)
     rows = []
     for run in runs:
