@@ -55,13 +55,14 @@ class Splits:
     """The stored splits of one prepared dataset, read once and shared by every model."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 partitions: int | None = None):
+                 partitions: int | None = None, exact_partitions: bool = False):
         self.spark = spark
         self.root = ensure_prepared(spark, tables_dir, out_dir)
         self.jobs = job_root(spark, tables_dir, out_dir)
         self.data = store.read_data(spark, self.root)
         self.digest = store.digest(store.stored_settings(spark, self.root))
         self.partitions = partitions or spark.sparkContext.defaultParallelism
+        self.exact_partitions = exact_partitions
         self._train = None
         self.n_features = None
 
@@ -71,7 +72,7 @@ class Splits:
     @property
     def train(self) -> DataFrame:
         if self._train is None:
-            self._train = mdl.training_frame(self.split("train"), KEY, self.partitions)
+            self._train = mdl.training_frame(self.split("train"), KEY, self.partitions, self.exact_partitions)
             first = self._train.select(F.size(mdl.vector_to_array("features")).alias("n")).first()
             self.n_features = first["n"] if first else None
             self._train.count()
@@ -301,7 +302,7 @@ def training_time_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for run in runs:
         alg, settings = mdl.estimator_settings_from_run(run)
-        splits = Splits(spark, tables_dir, partitions=base * int(run["nodes"]))
+        splits = Splits(spark, tables_dir, partitions=base * int(run["nodes"]), exact_partitions=True)
         try:
             n_train = splits.train.count()
             model, train_time = fit_model(splits, alg, settings)
