@@ -112,20 +112,26 @@ def upsert_current_responses(spark: SparkSession, tables_dir: str, out_dir: str
                              batches: int = 1) -> DataFrame:
     """Merge the survey submissions into the stored current-row table, keyed by respondent_id.
 
-    The submissions are merged in ``batches`` slices of arrival order (received_at); each slice is
-    merged with the stored table and the result written as the new table version, so every step
-    reads a written table rather than a growing lineage. Returns the final table.
+    The table is kept as numbered snapshots with a pointer (a completion marker naming the
+    latest). A run merges the submissions -- in ``batches`` slices of arrival time when asked --
+    into the latest snapshot and writes the next one, then moves the pointer; a stopped run
+    leaves the pointer on the last complete snapshot. Merging keeps the highest revision per
+    respondent, so re-merging the same submissions changes nothing and order does not matter.
+    Older snapshots stay readable for audits until a retention policy removes them.
     """
     root = f"{job_root(spark, tables_dir, out_dir)}/current_responses"
+    pointer = store.stored_settings(spark, root)
+    version = int(pointer["version"]) if pointer and store.is_complete(spark, root, pointer) else -1
+    current = spark.read.parquet(f"{root}/v{version}") if version >= 0 else None
     subs = read_table(spark, tables_dir, "survey_responses")
     slices = [subs] if batches <= 1 else [
         subs.where(F.abs(F.xxhash64(F.unix_micros("received_at"))) % batches == b) for b in range(batches)]
-    current = None
-    for version, piece in enumerate(slices):
+    for piece in slices:
+        version += 1
         merged = merge_current(current, piece)
-        path = f"{root}/v{version}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+        merged.write.mode("overwrite").parquet(f"{root}/v{version}")
+        store.mark_complete(spark, root, {"version": version})
+        current = spark.read.parquet(f"{root}/v{version}")
     return current
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,15 +65,22 @@ class Splits:
         self.partitions = partitions or spark.sparkContext.defaultParallelism
         self.exact_partitions = exact_partitions
         self._train = None
+        self._frames: dict[str, DataFrame] = {}
         self.n_features = None
 
     def split(self, name: str) -> DataFrame:
-        return self.data.where(F.col("split") == name).select(KEY, "label", "features")
+        """Rows of one split (partition-pruned read), persisted on first use so every model
+        scores the same rows from one read."""
+        if name not in self._frames:
+            frame = self.data.where(F.col("split") == name).select(KEY, "label", "features")
+            self._frames[name] = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._frames[name]
 
     @property
     def train(self) -> DataFrame:
         if self._train is None:
-            self._train = mdl.training_frame(self.split("train"), KEY, self.partitions, self.exact_partitions)
+            raw = self.data.where(F.col("split") == "train").select(KEY, "label", "features")
+            self._train = mdl.training_frame(raw, KEY, self.partitions, self.exact_partitions)
             first = self._train.select(F.size(mdl.vector_to_array("features")).alias("n")).first()
             self.n_features = first["n"] if first else None
             self._train.count()
@@ -82,6 +90,9 @@ class Splits:
         if self._train is not None:
             self._train.unpersist()
             self._train = None
+        for frame in self._frames.values():
+            frame.unpersist()
+        self._frames = {}
 
 
 def _model_path(splits: Splits, algorithm: str, settings: dict) -> str:

@@ -85,3 +85,16 @@ def test_reuse_rewrites_nothing_and_rebuilds_partial(spark, sf001, scratch):
     other = prep.prepare_or_reuse_dataset(spark, sf001, out_dir=scratch, seed=7)
     assert store.stored_settings(spark, root)["seed"] == 7
     assert other.count() == n
+
+
+def test_upsert_merges_into_stored_table(spark, odd_dir, scratch):
+    from glucoframe.plans import ingestion as ing
+    from oracle import rows_of_spark
+
+    want = rows_of_spark(ing.current_responses(spark, odd_dir))
+    first = ing.upsert_current_responses(spark, odd_dir, out_dir=scratch, batches=3)
+    assert rows_of_spark(first) == want
+    # Merging the same submissions again into the stored table changes nothing.
+    again = ing.upsert_current_responses(spark, odd_dir, out_dir=scratch)
+    assert rows_of_spark(again) == want
+    assert store.stored_settings(spark, f"{scratch}/current_responses")["version"] == 3
