@@ -64,7 +64,8 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> D
     return headers.select(
         "file_name", "header_no", "header_norm",
         (F.col("header_norm") == F.lit(canonical)).alias("canonical_order"),
-        *[F.array_position(names, c.lower()).cast("int").alias(f"_idx_{i}") for i, c in enumerate(columns)])
+        *[F.nullif(F.array_position(names, c.lower()), F.lit(0)).cast("int").alias(f"_idx_{i}")
+          for i, c in enumerate(columns)])
 
 
 def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,

@@ -19,7 +19,7 @@ from glucoframe.functions.columns import KEY, LABEL, SURVEY_COLUMNS
 from glucoframe.operators import evaluate as ev
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources.tables import SCHEMAS, job_root
-from glucoframe.streaming.common import drain, read_epochs, table_stream, write_epoch
+from glucoframe.streaming.common import ChangeLog, drain, read_epochs, table_stream, write_epoch
 
 D = T.DoubleType()
 
@@ -72,31 +72,21 @@ def _current_changes(stream: DataFrame) -> DataFrame:
             .select(KEY, *[F.col(f"_row.`{c}`").alias(c) for c in others]))
 
 
-def latest_per_key(log: DataFrame, key: str = KEY) -> DataFrame:
-    """Read side of the change log: the highest revision per key (later epochs win ties)."""
-    others = [c for c in log.columns if c not in (key, "epoch")]
-    return (log.groupBy(key).agg(F.max_by(F.struct(*others), F.struct("revision", "epoch")).alias("_r"))
-            .select(key, *[F.col(f"_r.`{c}`").alias(c) for c in others]))
-
-
 def stream_upsert_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Maintain the current-row table (highest revision per respondent) from the submission stream.
 
     Each micro-batch appends the touched respondents' current rows to a change log under its
     epoch (replayed epochs overwrite themselves); the table is the latest row per respondent of
-    the log. Late rows are applied; nothing is dropped for lateness.
+    the log, which is folded into a base snapshot every ``compact_every`` epochs. Late rows are
+    applied; nothing is dropped for lateness.
     """
     root = _root(spark, tables_dir, out_dir, "upsert_responses")
     stream = table_stream(spark, tables_dir, "survey_responses", max_files_per_trigger=max_files_per_trigger)
     changes = _current_changes(stream)
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/changes", epoch_id)
-
-    drain(changes, f"{root}/checkpoint", "update", upsert)
-    log = read_epochs(spark, f"{root}/changes", SCHEMAS["survey_responses"])
-    return latest_per_key(log).select(*SCHEMAS["survey_responses"].fieldNames())
+    log = ChangeLog(spark, root, SCHEMAS["survey_responses"], [KEY], ["revision"], compact_every)
+    drain(changes, f"{root}/checkpoint", "update", log.append)
+    return log.read().select(*SCHEMAS["survey_responses"].fieldNames())
 
 
 # --- scoring of current rows ---------------------------------------------------------------
@@ -139,11 +129,11 @@ def stream_score_responses(spark: SparkSession, tables_dir: str, out_dir: str |
             KEY, "revision", "valid", "probability", "prediction")
         dropped = checked.where(~F.col("valid")).select(
             KEY, "revision", "valid", F.lit(None).cast(D).alias("probability"), F.lit(None).cast(D).alias("prediction"))
-        write_epoch(scored.unionByName(dropped), f"{root}/changes", epoch_id)
+        log.append(scored.unionByName(dropped), epoch_id)
 
+    log = ChangeLog(spark, root, out_schema, [KEY], ["revision"])
     drain(changes, f"{root}/checkpoint", "update", score_batch)
-    log = read_epochs(spark, f"{root}/changes", out_schema)
-    return latest_per_key(log).where("valid").select(KEY, "revision", "probability", "prediction")
+    return log.read().where("valid").select(KEY, "revision", "probability", "prediction")
 
 
 # --- confusion counts per day --------------------------------------------------------------
@@ -158,14 +148,10 @@ def stream_daily_confusion(spark: SparkSession, tables_dir: str, out_dir: str |
     distinct = stream.dropDuplicates(["score_id"]).where(F.col("label").isNotNull())
     counts = ev.confusion_counts(distinct.withColumn("day", F.to_date("scored_at")), ["run_id", "day"])
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/changes", epoch_id)
-
-    drain(counts, f"{root}/checkpoint", "update", upsert)
-    log = read_epochs(spark, f"{root}/changes", counts.schema)
     # Each update carries the group's full running counts, so the last epoch of a group wins.
-    latest = log.groupBy("run_id", "day").agg(F.max_by(F.struct("tp", "tn", "fp", "fn"), "epoch").alias("c"))
-    return latest.select("run_id", "day", "c.tp", "c.tn", "c.fp", "c.fn")
+    log = ChangeLog(spark, root, counts.schema, ["run_id", "day"], [])
+    drain(counts, f"{root}/checkpoint", "update", log.append)
+    return log.read().select("run_id", "day", "tp", "tn", "fp", "fn")
 
 
 # --- weekly submissions with a watermark ---------------------------------------------------
@@ -186,13 +172,9 @@ def stream_late_submission_windows(spark: SparkSession, tables_dir: str, out_dir
               .agg(F.count("*").cast("long").alias("submissions"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "submissions"))
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/changes", epoch_id)
-
-    drain(weekly, f"{root}/checkpoint", "update", upsert)
-    log = read_epochs(spark, f"{root}/changes", weekly.schema)
-    latest = log.groupBy("window_start", "window_end").agg(F.max_by("submissions", "epoch").alias("submissions"))
-    return latest
+    log = ChangeLog(spark, root, weekly.schema, ["window_start", "window_end"], [])
+    drain(weekly, f"{root}/checkpoint", "update", log.append)
+    return log.read().select("window_start", "window_end", "submissions")
 
 
 # --- CSV line ingestion --------------------------------------------------------------------

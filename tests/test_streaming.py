@@ -39,13 +39,15 @@ def test_upsert_stream_survives_restart(spark, odd_dir, source, scratch):
     paths = _write_parts(odd_dir, source, "survey_responses", 5, [("received_at", "ascending")])
     _stage(paths, 2)
     out = os.path.join(scratch, "out")
-    sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1)
+    # Compact every second epoch so the base snapshot and later epochs are both exercised.
+    sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1, compact_every=2)
     _stage(paths, 5)
-    got = sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1)
+    got = sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1, compact_every=2)
     want = ing.current_responses(spark, odd_dir)
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+    assert os.path.isdir(os.path.join(out, "streams", "upsert_responses", "base", "e3"))
     # A further restart with no new input changes nothing.
-    again = sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1)
+    again = sj.stream_upsert_responses(spark, source, out_dir=out, max_files_per_trigger=1, compact_every=2)
     assert rows_of_spark(again) == rows_of_spark(got)
 
 
