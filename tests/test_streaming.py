@@ -22,9 +22,13 @@ def _write_parts(src_dir, out_dir, name, parts, order):
 
 
 def _stage(paths, upto):
-    for p, t in paths[:upto]:
+    """Write the first ``upto`` parts, each with a later modification time than the one before:
+    a file stream takes new files in modification-time order."""
+    base = 1_700_000_000
+    for i, (p, t) in enumerate(paths[:upto]):
         if not os.path.exists(p):
             pq.write_table(t, p)
+            os.utime(p, (base + i * 10, base + i * 10))
 
 
 @pytest.fixture()
