@@ -121,7 +121,7 @@ def upsert_current_responses(spark: SparkSession, tables_dir: str, out_dir: str
     """
     root = f"{job_root(spark, tables_dir, out_dir)}/current_responses"
     pointer = store.stored_settings(spark, root)
-    version = int(pointer["version"]) if pointer and store.is_complete(spark, root, pointer) else -1
+    version = int(pointer["version"]) if pointer else -1
     current = spark.read.parquet(f"{root}/v{version}") if version >= 0 else None
     subs = read_table(spark, tables_dir, "survey_responses")
     slices = [subs] if batches <= 1 else [

@@ -103,11 +103,9 @@ def prepare_or_reuse_dataset(spark: SparkSession, tables_dir: str, out_dir: str
     feats = codebook(spark, tables_dir).feature_names
     root = prepared_root(spark, tables_dir, out_dir)
     wanted = _settings(spark, tables_dir, feats, weights, seed, fit_on)
-    stored = store.stored_settings(spark, root)
-    if stored is not None:
-        base = {k: v for k, v in stored.items() if k != "scaler"}
-        if base == wanted and store.is_complete(spark, root, stored):
-            return prepared_rows(spark, root)
+    stored = store.complete_settings(spark, root)
+    if stored is not None and {k: v for k, v in stored.items() if k != "scaler"} == wanted:
+        return prepared_rows(spark, root)
     return prepare_dataset(spark, tables_dir, out_dir, weights, seed, fit_on, _settings_record=wanted)
 
 

@@ -1,8 +1,7 @@
 """Stored outputs with settings and a completion marker.
 
-A stored dataset is a folder holding ``data/`` (the rows), ``settings/`` (one JSON record of
-everything that determined the rows) and ``_marker/`` (written last: the settings digest and a
-state). A reader trusts the data only when the marker says complete and its digest equals the
+A stored dataset is a folder holding ``data/`` (the rows) and ``_marker/`` (written last: a
+state, every setting that determined the rows, and their digest). A reader trusts the data only when the marker says complete and its digest equals the
 digest of the settings it wants; partial output of a stopped run, or output made with other
 settings, is therefore never reused. All reads and writes go through Spark, so the folder may
 live on any file system the cluster can reach.
@@ -57,17 +56,28 @@ def mark_building(spark: SparkSession, root: str, settings: dict) -> None:
 
 
 def mark_complete(spark: SparkSession, root: str, settings: dict) -> None:
-    _write_record(spark, f"{root}/settings", settings)
-    _write_record(spark, f"{root}/_marker", {"state": "complete", "digest": digest(settings)})
+    """Record the settings and the complete state in one marker file, written last."""
+    _write_record(spark, f"{root}/_marker",
+                  {"state": "complete", "digest": digest(settings), "settings": settings})
 
 
-def is_complete(spark: SparkSession, root: str, settings: dict) -> bool:
+def complete_settings(spark: SparkSession, root: str) -> dict | None:
+    """The settings of complete output under ``root`` (one read), or None when there is none."""
     marker = _read_record(spark, f"{root}/_marker")
-    return bool(marker) and marker.get("state") == "complete" and marker.get("digest") == digest(settings)
+    if not marker or marker.get("state") != "complete" or "settings" not in marker:
+        return None
+    settings = marker["settings"]
+    return settings if marker.get("digest") == digest(settings) else None
+
+
+def is_complete(spark: SparkSession, root: str, settings: dict) -> bool:
+    stored = complete_settings(spark, root)
+    return stored is not None and digest(stored) == digest(settings)
 
 
 def stored_settings(spark: SparkSession, root: str) -> dict | None:
-    return _read_record(spark, f"{root}/settings")
+    """Settings recorded by :func:`mark_complete` (None while building or absent)."""
+    return complete_settings(spark, root)
 
 
 def read_data(spark: SparkSession, root: str) -> DataFrame:

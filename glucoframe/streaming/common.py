@@ -83,9 +83,7 @@ class ChangeLog:
         from glucoframe.sources import store
 
         rec = store.stored_settings(self.spark, f"{self.root}/base")
-        if rec and store.is_complete(self.spark, f"{self.root}/base", rec):
-            return int(rec["epoch"])
-        return -1
+        return int(rec["epoch"]) if rec else -1
 
     def append(self, batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, f"{self.root}/changes", epoch_id)
