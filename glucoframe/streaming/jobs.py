@@ -162,8 +162,9 @@ def stream_late_submission_windows(spark: SparkSession, tables_dir: str, out_dir
     """Weekly submission counts by interview time, with a watermark on interview time.
 
     Rows whose interview is older than the watermark (the latest interview time seen minus
-    ``watermark``) when they arrive are dropped as too late, and their windows' state is
-    released. Each micro-batch upserts the windows it changed.
+    ``watermark``) when they arrive are dropped as too late, and closed windows' state is
+    released. As in Spark's stateful operators, a micro-batch judges lateness by the watermark
+    of the batch before it. Each micro-batch upserts the windows it changed.
     """
     root = _root(spark, tables_dir, out_dir, "late_submission_windows")
     stream = table_stream(spark, tables_dir, "survey_responses", max_files_per_trigger=max_files_per_trigger)
