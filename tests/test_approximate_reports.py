@@ -3,7 +3,6 @@
 import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from glucoframe.plans import evaluation as ev

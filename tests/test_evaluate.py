@@ -1,11 +1,8 @@
 """Evaluation operators against hand-worked cases and brute-force computation."""
 
-import itertools
-import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from glucoframe.operators import evaluate as ev
 from glucoframe.operators.prefix import prefix_sums
