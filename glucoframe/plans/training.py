@@ -61,12 +61,14 @@ class Splits:
         self.root = ensure_prepared(spark, tables_dir, out_dir)
         self.jobs = job_root(spark, tables_dir, out_dir)
         self.data = store.read_data(spark, self.root)
-        self.digest = store.digest(store.stored_settings(spark, self.root))
+        settings = store.stored_settings(spark, self.root)
+        self.digest = store.digest(settings)
+        self.features = list(settings["features"])
         self.partitions = partitions or spark.sparkContext.defaultParallelism
         self.exact_partitions = exact_partitions
         self._train = None
         self._frames: dict[str, DataFrame] = {}
-        self.n_features = None
+        self.n_features = len(self.features)
 
     def split(self, name: str) -> DataFrame:
         """Rows of one split (partition-pruned read), persisted on first use so every model
@@ -81,8 +83,6 @@ class Splits:
         if self._train is None:
             raw = self.data.where(F.col("split") == "train").select(KEY, "label", "features")
             self._train = mdl.training_frame(raw, KEY, self.partitions, self.exact_partitions)
-            first = self._train.select(F.size(mdl.vector_to_array("features")).alias("n")).first()
-            self.n_features = first["n"] if first else None
             self._train.count()
         return self._train
 
@@ -254,7 +254,7 @@ def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame
     try:
         settings = run_settings(spark, tables_dir, "logistic_regression")
         model, _ = fit_model(splits, "logistic_regression", settings)
-        feats = store.stored_settings(spark, splits.root)["features"]
+        feats = splits.features
         coef = model.coefficients.toArray().tolist()
         rows = [("intercept", None, float(model.intercept))] + [
             (f, i, float(c)) for i, (f, c) in enumerate(zip(feats, coef))]
