@@ -262,7 +262,7 @@ def orphan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score_id", "run_id", "respondent_id")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 SCORED_CTE = """scored AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL),
 confusion AS (

@@ -135,7 +135,7 @@ def upsert_current_responses(spark: SparkSession, tables_dir: str, out_dir: str
     return current
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 _CANON = ",".join(c.lower() for c in SURVEY_COLUMNS)
 _NORM = "trim(regexp_replace(regexp_replace(lower({x}), '^' || chr(65279), ''), ' *, *', ',', 'g'))"

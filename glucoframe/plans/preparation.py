@@ -136,7 +136,7 @@ def feature_pipeline(spark: SparkSession, tables_dir: str, weights: Sequence[flo
 
 
 def random_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """The source workflow's seeded random 70/15/15 split: 0.7/0.3, then the 0.3 part halved.
+    """Seeded random 70/15/15 split with ``randomSplit``: 0.7/0.3, then the 0.3 part halved.
 
     Which rows land where depends on the data layout, as with any ``randomSplit``; the rows are
     laid out by key first (hash partitioned and sorted), so a rerun on the same input repeats.
@@ -154,7 +154,7 @@ def random_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
             .unionByName(test.withColumn("split", F.lit("test"))))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 _STATS = ", ".join(f"avg({f}) AS m{i}, stddev_samp({f}) AS s{i}" for i, f in enumerate(q.FEATURES))
 _SCALED = "[" + ", ".join(

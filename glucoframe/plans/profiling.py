@@ -158,7 +158,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select(KEY, F.col(LABEL).alias("label"), scaler.scaled_array().alias("features"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 TABLE_SHAPE_SQL = """SELECT (SELECT count(*) FROM survey_responses)::BIGINT AS row_count,
   (SELECT count(*) FROM (DESCRIBE survey_responses))::INTEGER AS column_count,

@@ -107,7 +107,7 @@ def correction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("corrected") & F.col("changed")).cast("long").alias("label_changed"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 def _violations_sql() -> str:
     parts = []

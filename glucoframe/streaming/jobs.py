@@ -223,7 +223,7 @@ def stream_csv_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     return read_epochs(spark, f"{root}/quarantine", schema).drop("epoch")
 
 
-# --- Reference SQL (DuckDB): what each drained stream must equal ---------------------------
+# --- Equivalent SQL (DuckDB): what each drained stream must equal --------------------------
 
 STREAM_CLASS_DISTRIBUTION_SQL = (
     f"SELECT {LABEL} AS label, count(*)::BIGINT AS row_count FROM survey_responses GROUP BY 1")
