@@ -106,14 +106,16 @@ def field_facts(classified: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS)
             .where(F.col("column_name").isNotNull()))
 
 
+def typed_value(column_index: int) -> Column:
+    """Canonical column ``column_index`` of a classified line as double (missing tokens -> NULL)."""
+    f = field_of(column_index)
+    return F.when(is_missing_token(f), F.lit(None).cast("double")).otherwise(f.try_cast("double"))
+
+
 def typed_rows(classified: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
     """Well-formed data lines as (file_name, line_no, <canonical columns as double>)."""
-    def value(i: int) -> Column:
-        f = field_of(i)
-        return F.when(is_missing_token(f), F.lit(None).cast("double")).otherwise(f.try_cast("double"))
-
     return (classified.where(F.col("kind") == DATA)
-            .select("file_name", "line_no", *[value(i).alias(c) for i, c in enumerate(columns)]))
+            .select("file_name", "line_no", *[typed_value(i).alias(c) for i, c in enumerate(columns)]))
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

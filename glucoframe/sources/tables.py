@@ -107,7 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 # Version of the folder layout under the shared root; a new layout never reads an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def table_path(tables_dir: str, name: str) -> str:

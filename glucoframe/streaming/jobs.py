@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from glucoframe.functions.columns import KEY, LABEL, SURVEY_COLUMNS
 from glucoframe.operators import evaluate as ev
+from glucoframe.operators.sizing import small_side
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources.tables import SCHEMAS, job_root
 from glucoframe.streaming.common import ChangeLog, drain, read_epochs, table_stream, write_epoch
@@ -185,42 +186,67 @@ _HEADER_SCHEMA = T.StructType([
     T.StructField("header_norm", T.StringType()), T.StructField("canonical_order", T.BooleanType()),
     *[T.StructField(f"_idx_{i}", T.IntegerType()) for i in range(len(SURVEY_COLUMNS))]])
 
+_LINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                             T.StructField("line", T.StringType())])
+
+_CLASSIFIED_SCHEMA = T.StructType([*_LINE_SCHEMA.fields, T.StructField("kind", T.StringType()),
+                                   *[T.StructField(c, D) for c in SURVEY_COLUMNS]])
+
+
+def _headers_upto(spark: SparkSession, root: str, epoch_id: int, inclusive: bool) -> DataFrame:
+    """Each file's header as known after (or before) an epoch: its lowest non-blank line."""
+    known = read_epochs(spark, f"{root}/headers", _HEADER_SCHEMA)
+    known = known.where(F.col("epoch") <= epoch_id) if inclusive else known.where(F.col("epoch") < epoch_id)
+    fields = [c for c in _HEADER_SCHEMA.fieldNames() if c != "file_name"]
+    return (known.groupBy("file_name").agg(F.min_by(F.struct(*fields), "header_no").alias("h"))
+            .select("file_name", "h.*"))
+
 
 def stream_ingest_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Streaming ingestion of CSV export lines into typed survey rows, with a quarantine.
 
-    Lines arrive in stored order, so a file's header arrives no later than its data lines, but
-    they may arrive in different micro-batches. Each micro-batch records the headers it found
-    (epoch-keyed), classifies its lines against every header known so far, and writes typed rows
-    and quarantined lines under its epoch. Once drained, the rows equal the batch ingestion.
+    A file's lines may arrive over several micro-batches and in any order. Each micro-batch
+    lands its raw lines (epoch-keyed), records the lowest non-blank line of each file it saw as
+    that file's header candidate, and classifies its lines against the headers known so far.
+    When a batch brings a file an earlier header line, the file's previously landed lines are
+    classified again. Classifications go to a change log keyed by (file, line), compacted
+    periodically; once drained, the data lines equal the batch ingestion and the malformed lines
+    its quarantine.
     """
     root = _root(spark, tables_dir, out_dir, "ingest_csv_lines")
     stream = table_stream(spark, tables_dir, "survey_csv_lines", max_files_per_trigger=max_files_per_trigger)
+    log = ChangeLog(spark, f"{root}/classified", _CLASSIFIED_SCHEMA, ["file_name", "line_no"], [], compact_every)
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        write_epoch(cl.file_headers(batch), f"{root}/headers", epoch_id)
-        known = read_epochs(spark, f"{root}/headers", _HEADER_SCHEMA).where(F.col("epoch") <= epoch_id)
-        headers = (known.groupBy("file_name").agg(F.min_by(F.struct(*[c for c in known.columns if c not in ("file_name", "epoch")]), "header_no").alias("h"))
-                   .select("file_name", "h.*"))
-        classified = cl.classify_lines(batch, headers=headers)
-        write_epoch(cl.typed_rows(classified), f"{root}/rows", epoch_id)
-        write_epoch(cl.quarantined_lines(classified), f"{root}/quarantine", epoch_id)
-        batch.unpersist()
+        lines = batch.select("file_name", "line_no", "line").persist()
+        write_epoch(lines, f"{root}/raw_lines", epoch_id)
+        write_epoch(cl.file_headers(lines), f"{root}/headers", epoch_id)
+        now = _headers_upto(spark, root, epoch_id, inclusive=True)
+        before = _headers_upto(spark, root, epoch_id, inclusive=False)
+        moved = (now.alias("n").join(before.alias("b"), "file_name")
+                 .where(F.col("n.header_no") < F.col("b.header_no")).select("file_name"))
+        earlier = (read_epochs(spark, f"{root}/raw_lines", _LINE_SCHEMA).where(F.col("epoch") < epoch_id)
+                   .join(small_side(moved), "file_name", "left_semi").drop("epoch"))
+        classified = cl.classify_lines(lines.unionByName(earlier), headers=now)
+        typed = classified.select(
+            "file_name", "line_no", "line", "kind",
+            *[F.when(F.col("kind") == cl.DATA, cl.typed_value(i)).alias(c) for i, c in enumerate(SURVEY_COLUMNS)])
+        log.append(typed, epoch_id)
+        lines.unpersist()
 
     drain(stream, f"{root}/checkpoint", "append", ingest)
-    rows_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-                                *[T.StructField(c, D) for c in SURVEY_COLUMNS]])
-    return read_epochs(spark, f"{root}/rows", rows_schema).drop("epoch")
+    final = log.read()
+    return final.where(F.col("kind") == cl.DATA).select("file_name", "line_no", *SURVEY_COLUMNS)
 
 
 def stream_csv_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine written by :func:`stream_ingest_csv_lines`."""
+    """The malformed lines found by :func:`stream_ingest_csv_lines`, with the reason."""
     root = _root(spark, tables_dir, out_dir, "ingest_csv_lines")
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-                           T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
-    return read_epochs(spark, f"{root}/quarantine", schema).drop("epoch")
+    log = ChangeLog(spark, f"{root}/classified", _CLASSIFIED_SCHEMA, ["file_name", "line_no"], [])
+    final = log.read()
+    return (final.where(F.col("kind").isin(cl.FIELD_COUNT, cl.BAD_VALUE))
+            .select("file_name", "line_no", F.col("kind").alias("reason"), "line"))
 
 
 # --- Equivalent SQL (DuckDB): what each drained stream must equal --------------------------

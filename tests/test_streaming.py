@@ -10,8 +10,11 @@ from glucoframe.streaming import jobs as sj
 from oracle import rows_of_spark
 
 
-def _write_parts(src_dir, out_dir, name, parts, order):
-    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(order)
+def _write_parts(src_dir, out_dir, name, parts, order=None):
+    """Cut a table into ``parts`` files, in stored order or sorted by ``order``."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    if order:
+        table = table.sort_by(order)
     n = table.num_rows
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     paths = []
@@ -77,3 +80,15 @@ def test_csv_stream_with_files_spanning_batches(spark, odd_dir, source, scratch)
     assert rows_of_spark(got) == rows_of_spark(want)
     quarantine = sj.stream_csv_quarantine(spark, source, out_dir=out)
     assert rows_of_spark(quarantine) == rows_of_spark(ing.csv_quarantine_lines(spark, odd_dir))
+
+
+def test_csv_stream_in_stored_order_with_late_headers(spark, odd_dir, source, scratch):
+    # In stored order some files' lines come before their header line: those lines are
+    # classified again once the header arrives.
+    paths = _write_parts(odd_dir, source, "survey_csv_lines", 8)
+    _stage(paths, 8)
+    out = os.path.join(scratch, "out")
+    got = sj.stream_ingest_csv_lines(spark, source, out_dir=out, max_files_per_trigger=1, compact_every=3)
+    assert rows_of_spark(got) == rows_of_spark(ing.parse_survey_csv(spark, odd_dir))
+    quarantine = sj.stream_csv_quarantine(spark, source, out_dir=out)
+    assert rows_of_spark(quarantine) == rows_of_spark(ing.csv_quarantine_lines(spark, odd_dir))
