@@ -33,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="glucoframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))

@@ -33,6 +33,7 @@ BUCKETS = 10_000
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

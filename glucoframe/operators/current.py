@@ -32,6 +32,7 @@ def valid_condition(features: Sequence[str] = FEATURES, label: str = LABEL):
 
 
 def valid_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Rows whose features are all present and whose label is 0 or 1."""
     return df.where(valid_condition(features, label))
 
 

@@ -46,14 +46,17 @@ def _n() -> Column:
 
 
 def accuracy() -> Column:
+    """(tp + tn) / n over confusion-count columns; NULL when n is 0."""
     return safe_ratio(F.col("tp") + F.col("tn"), _n(), default=None)
 
 
 def sensitivity() -> Column:
+    """tp / (tp + fn), 0.0 when undefined."""
     return safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
 
 
 def specificity() -> Column:
+    """tn / (tn + fp), 0.0 when undefined."""
     return safe_ratio(F.col("tn"), F.col("tn") + F.col("fp"))
 
 
@@ -71,16 +74,19 @@ def _f1(p: Column, r: Column) -> Column:
 
 
 def weighted_precision() -> Column:
+    """Class precisions weighted by the share of true labels; a never-predicted class adds 0."""
     w0, w1, p0, p1, _, _ = _class_terms()
     return w0 * p0 + w1 * p1
 
 
 def weighted_recall() -> Column:
+    """Class recalls weighted by the share of true labels (equals accuracy)."""
     w0, w1, _, _, r0, r1 = _class_terms()
     return w0 * r0 + w1 * r1
 
 
 def weighted_f1() -> Column:
+    """Class F1 scores weighted by the share of true labels."""
     w0, w1, p0, p1, r0, r1 = _class_terms()
     return w0 * _f1(p0, r0) + w1 * _f1(p1, r1)
 
@@ -123,6 +129,7 @@ def score_summary(scored: DataFrame, group_cols: Sequence[str], score_col: str =
 
 
 def confusion_from_summary(summary: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Confusion counts per group: the sums of a score summary's cells."""
     return summary.groupBy(*group_cols).agg(*[F.sum(c).cast("long").alias(c) for c in CONFUSION])
 
 

@@ -43,6 +43,7 @@ DEFAULTS: dict[str, dict] = {
 
 
 def settings_for(algorithm: str, **overrides) -> dict:
+    """Default settings of an algorithm with the given overrides (unknown keys ignored)."""
     if algorithm not in DEFAULTS:
         raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
     s = dict(DEFAULTS[algorithm])
@@ -81,6 +82,7 @@ def estimator_settings_from_run(run) -> tuple[str, dict]:
 
 
 def to_vectors(df: DataFrame, features_col: str = "features") -> DataFrame:
+    """Turn an ``array<double>`` features column into an MLlib vector column."""
     return df.withColumn(features_col, array_to_vector(F.col(features_col)))
 
 
@@ -99,6 +101,7 @@ def training_frame(df: DataFrame, key: str, partitions: int, exact: bool = False
 
 
 def fit(algorithm: str, train: DataFrame, settings: dict | None = None, n_features: int | None = None):
+    """Fit one algorithm on train rows with ``features`` (vector) and ``label``."""
     return build_estimator(algorithm, settings, n_features).fit(train)
 
 
@@ -113,4 +116,5 @@ def score(model, df: DataFrame, key: str = "respondent_id", keep: Sequence[str]
 
 
 def load_model(algorithm: str, path: str):
+    """Load a fitted model of an algorithm saved with ``model.write().save(path)``."""
     return MODEL_CLASSES[algorithm].load(path)

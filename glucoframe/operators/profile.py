@@ -95,5 +95,6 @@ def approx_quartiles(df: DataFrame, features: Sequence[str], accuracy: int = 10_
 
 
 def rate_columns(positives: Column, rows: Column) -> list[Column]:
+    """row_count, positives and positive_rate columns for a grouped aggregate."""
     return [rows.cast("long").alias("row_count"), positives.cast("long").alias("positives"),
             (positives.cast("double") / rows.cast("double")).alias("positive_rate")]

@@ -13,6 +13,7 @@ from glucoframe.sources.tables import read_table
 
 
 def codebook(spark: SparkSession, tables_dir: str) -> Codebook:
+    """The feature codebook of a tables folder."""
     return load_codebook(read_table(spark, tables_dir, "feature_codebook"))
 
 
@@ -22,6 +23,7 @@ def feature_names(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored survey answer sheets, read with their declared schema."""
     return read_table(spark, tables_dir, "survey_responses")
 
 

@@ -21,6 +21,7 @@ MLP_ARCHITECTURE = "21->32->16->2"
 
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored model scores, one row per score id, labelled rows only."""
     return ev.distinct_scored(read_table(spark, tables_dir, "model_scores"))
 
 
@@ -34,26 +35,32 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of correctly classified scored rows per model run: (tp + tn) / (tp + tn + fp + fn)."""
     return _confusion(spark, tables_dir).select("run_id", ev.accuracy().alias("accuracy"))
 
 
 def weighted_precision_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision of each class weighted by its share of true labels, per model run."""
     return _confusion(spark, tables_dir).select("run_id", ev.weighted_precision().alias("weighted_precision"))
 
 
 def weighted_recall_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall of each class weighted by its share of true labels (equal to accuracy), per model run."""
     return _confusion(spark, tables_dir).select("run_id", ev.weighted_recall().alias("weighted_recall"))
 
 
 def weighted_f1_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F1 of each class weighted by its share of true labels, per model run."""
     return _confusion(spark, tables_dir).select("run_id", ev.weighted_f1().alias("weighted_f1"))
 
 
 def sensitivity_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True positive rate per model run; 0.0 for a run without positive labels."""
     return _confusion(spark, tables_dir).select("run_id", ev.sensitivity().alias("sensitivity"))
 
 
 def specificity_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True negative rate per model run; 0.0 for a run without negative labels."""
     return _confusion(spark, tables_dir).select("run_id", ev.specificity().alias("specificity"))
 
 
@@ -68,6 +75,7 @@ def auc_roc_binned_by_run(spark: SparkSession, tables_dir: str, num_bins: int =
 
 
 def roc_curve_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points per model run, one per distinct raw score threshold."""
     return ev.roc_curve(scored_rows(spark, tables_dir), RUN, "raw_score")
 
 
@@ -77,10 +85,12 @@ def auc_pr_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_sweep_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, sensitivity and specificity per run at probability thresholds 0.05 to 0.95."""
     return ev.threshold_sweep(scored_rows(spark, tables_dir), RUN, "probability")
 
 
 def calibration_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability table per run: ten equal-width probability bins with mean probability and observed positive rate."""
     return ev.calibration_bins(scored_rows(spark, tables_dir), RUN, "probability")
 
 

@@ -82,15 +82,18 @@ def prepare_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def prepared_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored modelling rows (respondent_id, split, label, features)."""
     data = store.read_data(spark, root)
     return data.select(KEY, "split", "label", "features")
 
 
 def prepared_root(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the stored modelling dataset of a tables folder."""
     return f"{job_root(spark, tables_dir, out_dir)}/prepared"
 
 
 def stored_scaler(spark: SparkSession, root: str) -> Scaler:
+    """The scaler whose moments standardised the stored dataset."""
     settings = store.stored_settings(spark, root)
     return Scaler.from_json(settings["scaler"])
 

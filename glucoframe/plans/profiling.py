@@ -90,11 +90,13 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_distribution_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid current rows, positives and positive rate per survey year."""
     valid = valid_current(spark, tables_dir, ["survey_year"])
     return valid.groupBy("survey_year").agg(*pr.rate_columns(F.count_if(F.col(LABEL) == 1), F.count("*")))
 
 
 def class_distribution_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid current rows, positives and positive rate per region and matched site."""
     valid = valid_current(spark, tables_dir, ["site_code"])
     matched = attach_site(valid, read_table(spark, tables_dir, "sites"))
     return (matched.groupBy("region", F.col("site").alias("site_code"))
@@ -132,10 +134,12 @@ def split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid current rows per keyed split."""
     return keyed_splits(spark, tables_dir).groupBy("split").agg(F.count("*").cast("long").alias("row_count"))
 
 
 def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, positives and positive rate per keyed split."""
     return (keyed_splits(spark, tables_dir).groupBy("split")
             .agg(*pr.rate_columns(F.count_if(F.col(LABEL) == 1), F.count("*"))))
 

@@ -17,6 +17,7 @@ SPLIT = f"CASE WHEN {BUCKET} < 7000 THEN 'train' WHEN {BUCKET} < 8500 THEN 'vali
 
 
 def site_key(expr: str) -> str:
+    """SQL for the normalised site code of an expression."""
     return f"upper(replace(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '-', ''))"
 
 

@@ -186,18 +186,22 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, algorithm: str, run
 
 
 def train_evaluate_random_forest(spark: SparkSession, tables_dir: str, run_label: str = "local") -> DataFrame:
+    """Fit the random forest on the stored train split, score the test split, record one metrics row."""
     return train_and_evaluate(spark, tables_dir, "random_forest", run_label)
 
 
 def train_evaluate_logistic_regression(spark: SparkSession, tables_dir: str, run_label: str = "local") -> DataFrame:
+    """Fit the logistic regression on the stored train split, score the test split, record one metrics row."""
     return train_and_evaluate(spark, tables_dir, "logistic_regression", run_label)
 
 
 def train_evaluate_gradient_boosting(spark: SparkSession, tables_dir: str, run_label: str = "local") -> DataFrame:
+    """Fit the gradient-boosted trees on the stored train split, score the test split, record one metrics row."""
     return train_and_evaluate(spark, tables_dir, "gradient_boosting", run_label)
 
 
 def train_evaluate_mlp(spark: SparkSession, tables_dir: str, run_label: str = "local") -> DataFrame:
+    """Fit the multilayer perceptron on the stored train split, score the test split, record one metrics row."""
     return train_and_evaluate(spark, tables_dir, "mlp", run_label)
 
 
@@ -241,10 +245,12 @@ def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the gradient-boosted trees on the train split; scores of every test row."""
     return _train_and_score_test(spark, tables_dir, "gradient_boosting")
 
 
 def train_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the multilayer perceptron on the train split; scores of every test row."""
     return _train_and_score_test(spark, tables_dir, "mlp")
 
 

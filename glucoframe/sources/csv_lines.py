@@ -47,6 +47,7 @@ def is_number(field: Column) -> Column:
 
 
 def is_missing_token(field: Column) -> Column:
+    """A field that means no answer: empty, NA, ? or nan."""
     return field.isin(*MISSING_TOKENS)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def digest(settings: dict) -> str:
+    """Stable digest of a settings record."""
     return hashlib.sha256(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()
 
 
@@ -52,6 +53,7 @@ def _read_record(spark: SparkSession, path: str) -> dict | None:
 
 
 def mark_building(spark: SparkSession, root: str, settings: dict) -> None:
+    """Mark the output under ``root`` as being rebuilt (not reusable)."""
     _write_record(spark, f"{root}/_marker", {"state": "building", "digest": digest(settings)})
 
 
@@ -71,6 +73,7 @@ def complete_settings(spark: SparkSession, root: str) -> dict | None:
 
 
 def is_complete(spark: SparkSession, root: str, settings: dict) -> bool:
+    """Whether complete output made with exactly these settings is stored under ``root``."""
     stored = complete_settings(spark, root)
     return stored is not None and digest(stored) == digest(settings)
 
@@ -81,4 +84,5 @@ def stored_settings(spark: SparkSession, root: str) -> dict | None:
 
 
 def read_data(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows under ``root``."""
     return spark.read.parquet(f"{root}/data")

@@ -111,6 +111,7 @@ LAYOUT_VERSION = "v3"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table's Parquet file in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
