@@ -98,3 +98,16 @@ def test_upsert_merges_into_stored_table(spark, odd_dir, scratch):
     again = ing.upsert_current_responses(spark, odd_dir, out_dir=scratch)
     assert rows_of_spark(again) == want
     assert store.stored_settings(spark, f"{scratch}/current_responses")["version"] == 3
+
+
+def test_metrics_report_replaces_only_its_partitions(spark, sf001, scratch):
+    from glucoframe.plans import evaluation as pe
+
+    # A record of another run, stored earlier, must survive.
+    other = pe.metrics_table(spark, sf001).limit(1).withColumn("run_id", F.lit("kept_run"))
+    other.write.mode("overwrite").partitionBy("algorithm", "run_id").parquet(f"{scratch}/metrics_report")
+    first = pe.metrics_report(spark, sf001, out_dir=scratch)
+    runs = sorted(r.run_id for r in first.collect())
+    assert "kept_run" in runs
+    again = pe.metrics_report(spark, sf001, out_dir=scratch)
+    assert sorted(r.run_id for r in again.collect()) == runs

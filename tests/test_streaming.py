@@ -92,3 +92,34 @@ def test_csv_stream_in_stored_order_with_late_headers(spark, odd_dir, source, sc
     assert rows_of_spark(got) == rows_of_spark(ing.parse_survey_csv(spark, odd_dir))
     quarantine = sj.stream_csv_quarantine(spark, source, out_dir=out)
     assert rows_of_spark(quarantine) == rows_of_spark(ing.csv_quarantine_lines(spark, odd_dir))
+
+
+def test_daily_confusion_dedupes_across_batches(spark, odd_dir, source, scratch):
+    from glucoframe.plans import evaluation as pe
+
+    # Re-sent score rows land in different micro-batches.
+    paths = _write_parts(odd_dir, source, "model_scores", 4, [("scored_at", "ascending")])
+    _stage(paths, 2)
+    out = os.path.join(scratch, "out")
+    sj.stream_daily_confusion(spark, source, out_dir=out, max_files_per_trigger=1)
+    _stage(paths, 4)
+    got = sj.stream_daily_confusion(spark, source, out_dir=out, max_files_per_trigger=1)
+    totals = {}
+    for r in got.collect():
+        t = totals.setdefault(r.run_id, [0, 0, 0, 0])
+        for i, v in enumerate((r.tp, r.tn, r.fp, r.fn)):
+            t[i] += v
+    want = {r.run_id: [r.tp, r.tn, r.fp, r.fn] for r in pe.confusion_matrix(spark, odd_dir).collect()}
+    assert totals == want
+
+
+def test_stream_scores_each_valid_current_respondent(spark, sf001, scratch):
+    from glucoframe.plans.common import valid_current
+
+    got = sj.stream_score_responses(spark, sf001, out_dir=scratch)
+    rows = got.collect()
+    valid = {r.respondent_id: r.revision for r in valid_current(spark, sf001).collect()}
+    assert {r.respondent_id: r.revision for r in rows} == valid
+    for r in rows:
+        assert 0.0 <= r.probability <= 1.0
+        assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
