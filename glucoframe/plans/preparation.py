@@ -141,15 +141,16 @@ def feature_pipeline(spark: SparkSession, tables_dir: str, weights: Sequence[flo
 def random_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Seeded random 70/15/15 split with ``randomSplit``: 0.7/0.3, then the 0.3 part halved.
 
-    Which rows land where depends on the data layout, as with any ``randomSplit``; the rows are
-    laid out by key first (hash partitioned and sorted), so a rerun on the same input repeats.
+    Which rows land where depends on the data layout, as with any ``randomSplit``. The current
+    rows come out of the per-respondent aggregate hash-partitioned by key; sorting within those
+    partitions fixes the order too, so a rerun on the same input repeats without another shuffle.
     """
     cb = codebook(spark, tables_dir)
     feats = cb.feature_names
     raw = read_table(spark, tables_dir, "survey_responses")
     current = latest_revision(raw.select(KEY, "revision", LABEL, *feats))
     valid = current.where(invalid_reason(feats).isNull()).select(KEY)
-    laid = valid.repartition(spark.sparkContext.defaultParallelism, KEY).sortWithinPartitions(KEY)
+    laid = valid.sortWithinPartitions(KEY)
     train, rest = laid.randomSplit([0.7, 0.3], seed=seed)
     val, test = rest.randomSplit([0.5, 0.5], seed=seed)
     return (train.withColumn("split", F.lit("train"))
