@@ -10,15 +10,17 @@ from glucoframe.operators import profile as pr
 from glucoframe.operators.sites import attach_site
 from glucoframe.plans import sqlparts as q
 from glucoframe.plans.common import codebook, current_rows, responses, valid_current
-from glucoframe.sources.tables import read_table
+from glucoframe.sources.tables import read_table, table_path
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored row count, column count (label included) and feature count of the survey table."""
     raw = responses(spark, tables_dir)
+    # Columns as stored (read from the file footers), not only those of the declared schema.
+    stored_columns = len(spark.read.parquet(table_path(tables_dir, "survey_responses")).columns)
     n_features = len(codebook(spark, tables_dir).features)
     return raw.agg(F.count("*").cast("long").alias("row_count")).select(
-        "row_count", F.lit(len(raw.columns)).cast("int").alias("column_count"),
+        "row_count", F.lit(stored_columns).cast("int").alias("column_count"),
         F.lit(n_features).cast("int").alias("feature_count"))
 
 
