@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glucoframe.functions.columns import SURVEY_COLUMNS
 from glucoframe.operators.current import latest_revision
@@ -88,7 +89,10 @@ def ingest_survey_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     (staged.where(F.col("kind") != cl.DATA)
      .select("ingest_batch", "file_name", "line_no", F.col("kind").alias("reason"), "line")
      .write.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/survey_csv_quarantine", **writer))
-    ingested = spark.read.parquet(f"{root}/survey_from_csv").where(F.col("ingest_batch") == batch)
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                           *[T.StructField(c, T.DoubleType()) for c in SURVEY_COLUMNS],
+                           T.StructField("ingest_batch", T.StringType())])
+    ingested = spark.read.schema(schema).parquet(f"{root}/survey_from_csv").where(F.col("ingest_batch") == batch)
     return ingested.select("file_name", "line_no", *SURVEY_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glucoframe.functions.columns import KEY
 from glucoframe.operators import evaluate as ev
@@ -123,6 +124,24 @@ def _scores_path(splits: Splits) -> str:
     return f"{splits.jobs}/scores"
 
 
+# Stored scored rows; partition values are read as strings whatever they look like.
+SCORES_SCHEMA = T.StructType([
+    T.StructField(KEY, T.LongType()), T.StructField("label", T.DoubleType()),
+    T.StructField("raw_score", T.DoubleType()), T.StructField("probability", T.DoubleType()),
+    T.StructField("prediction", T.DoubleType()), T.StructField("algorithm", T.StringType()),
+    T.StructField("run_id", T.StringType()), T.StructField("split", T.StringType())])
+
+METRICS_SCHEMA = T.StructType([
+    *[T.StructField(c, T.LongType() if c in ("tp", "tn", "fp", "fn") else T.DoubleType())
+      for c in METRIC_COLUMNS if c not in ("run_label", "algorithm")],
+    T.StructField("network_architecture", T.StringType()),
+    T.StructField("algorithm", T.StringType()), T.StructField("run_label", T.StringType())])
+
+
+def _stored_scores(spark: SparkSession, splits: Splits) -> DataFrame:
+    return spark.read.schema(SCORES_SCHEMA).parquet(_scores_path(splits))
+
+
 def score_and_store(splits: Splits, model, algorithm: str, run_id: str, split: str = "test") -> tuple[DataFrame, float]:
     """Score every row of a split, write them (partitioned by algorithm and run_id, replacing only
     that partition) and return the stored rows with the seconds scoring took."""
@@ -132,7 +151,7 @@ def score_and_store(splits: Splits, model, algorithm: str, run_id: str, split: s
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("algorithm", "run_id", "split").parquet(_scores_path(splits)))
     seconds = time.perf_counter() - start
-    stored = (splits.spark.read.parquet(_scores_path(splits))
+    stored = (_stored_scores(splits.spark, splits)
               .where((F.col("algorithm") == algorithm) & (F.col("run_id") == run_id) & (F.col("split") == split)))
     return stored, seconds
 
@@ -156,7 +175,7 @@ def write_metrics(splits: Splits, metrics: DataFrame) -> DataFrame:
     table = metrics.withColumn("network_architecture", arch[F.col("algorithm")])
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("algorithm", "run_label").parquet(_metrics_path(splits)))
-    return splits.spark.read.parquet(_metrics_path(splits))
+    return splits.spark.read.schema(METRICS_SCHEMA).parquet(_metrics_path(splits))
 
 
 def _timed_metrics(splits: Splits, scored: DataFrame, timings: dict[str, tuple[float, float]],
@@ -218,7 +237,7 @@ def compare_models(spark: SparkSession, tables_dir: str, run_label: str = "local
             model, train_time = fit_model(splits, alg, settings)
             _, pred_time = score_and_store(splits, model, alg, run_label)
             timings[alg] = (train_time, pred_time)
-        scored = (spark.read.parquet(_scores_path(splits))
+        scored = (_stored_scores(spark, splits)
                   .where((F.col("run_id") == run_label) & (F.col("split") == "test")
                          & F.col("algorithm").isin(*algorithms)))
         metrics = _timed_metrics(splits, scored, timings, run_label)
@@ -293,7 +312,7 @@ def select_model_on_validation(spark: SparkSession, tables_dir: str) -> DataFram
             model = fitted_model(splits, alg, run_settings(spark, tables_dir, alg))
             for split in ("validation", "test"):
                 score_and_store(splits, model, alg, "selection", split)
-        scored = (spark.read.parquet(_scores_path(splits))
+        scored = (_stored_scores(spark, splits)
                   .where((F.col("run_id") == "selection") & F.col("algorithm").isin(*algorithms)))
         auc = ev.auc_roc(scored, ["algorithm", "split"], "raw_score")
         wide = auc.groupBy("algorithm").agg(
