@@ -107,6 +107,28 @@ def correction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("corrected") & F.col("changed")).cast("long").alias("label_changed"))
 
 
+def corrected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which answers corrections change: per label and feature column, how many corrected
+    respondents' highest revision differs from their lowest (NULL versus a value differs, NaN
+    equals NaN), and that share. One aggregate per respondent (first and last revision), then an
+    explode of (column, changed) pairs fused with the per-column count."""
+    cb = codebook(spark, tables_dir)
+    cols = [e.column_name for e in cb.checked_columns]
+    raw = responses(spark, tables_dir).select(KEY, "revision", *cols)
+    per = raw.groupBy(KEY).agg(
+        F.min("revision").alias("lo"), F.max("revision").alias("hi"),
+        F.min_by(F.struct(*cols), "revision").alias("first"), F.max_by(F.struct(*cols), "revision").alias("last"))
+    corrected = per.where(F.col("hi") > F.col("lo"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               (~F.col(f"first.`{c}`").eqNullSafe(F.col(f"last.`{c}`"))).alias("changed"))
+                      for c in cols])
+    counts = (corrected.select(F.explode(pairs).alias("p")).groupBy("p.column_name")
+              .agg(F.count("*").cast("long").alias("corrected_respondents"),
+                   F.count_if("p.changed").cast("long").alias("changed")))
+    return counts.select("column_name", "corrected_respondents", "changed",
+                         (F.col("changed") / F.col("corrected_respondents")).alias("change_rate"))
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 def _violations_sql() -> str:
@@ -162,3 +184,21 @@ p AS (SELECT respondent_id, max(revision) > min(revision) AS corrected, arg_min_
 SELECT k.site AS site_code, count(*)::BIGINT AS respondents, count(*) FILTER (WHERE corrected)::BIGINT AS corrected,
        count(*) FILTER (WHERE corrected AND y_lo IS DISTINCT FROM y_hi)::BIGINT AS label_changed
 FROM p LEFT JOIN site_keys k ON {q.site_key('p.site_code')} = k.k GROUP BY 1"""
+
+
+def _corrected_fields_sql() -> str:
+    parts = [f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS corrected_respondents,
+  count(*) FILTER (WHERE f.{c} IS DISTINCT FROM l.{c})::BIGINT AS changed,
+  (count(*) FILTER (WHERE f.{c} IS DISTINCT FROM l.{c}))::DOUBLE / count(*) AS change_rate
+FROM firsts f JOIN lasts l USING (respondent_id)""" for c in q.FEATURES_AND_LABEL]
+    body = "\nUNION ALL ".join(parts)
+    return f"""WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY respondent_id ORDER BY revision) AS up,
+    row_number() OVER (PARTITION BY respondent_id ORDER BY revision DESC) AS down,
+    min(revision) OVER (PARTITION BY respondent_id) AS lo, max(revision) OVER (PARTITION BY respondent_id) AS hi
+  FROM survey_responses),
+firsts AS (SELECT * FROM ranked WHERE up = 1 AND hi > lo),
+lasts AS (SELECT * FROM ranked WHERE down = 1 AND hi > lo)
+{body}"""
+
+
+CORRECTED_FIELDS_SQL = _corrected_fields_sql()

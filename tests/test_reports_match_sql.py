@@ -34,6 +34,7 @@ CASES = [
     (qa.responses_per_site, qa.RESPONSES_PER_SITE_SQL),
     (qa.late_arrivals_by_site_month, qa.LATE_ARRIVALS_BY_SITE_MONTH_SQL),
     (qa.correction_summary, qa.CORRECTION_SUMMARY_SQL),
+    (qa.corrected_fields, qa.CORRECTED_FIELDS_SQL),
     (ev.confusion_matrix, ev.CONFUSION_MATRIX_SQL),
     (ev.accuracy_by_run, ev.ACCURACY_SQL),
     (ev.weighted_precision_by_run, ev.WEIGHTED_PRECISION_SQL),
