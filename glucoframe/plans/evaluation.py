@@ -347,7 +347,8 @@ SELECT run_id, threshold, tp, tn, fp, fn,
 
 CALIBRATION_BINS_SQL = """WITH scored AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL)
 SELECT run_id, least(floor(probability * 10), 9)::INTEGER AS bin, count(*)::BIGINT AS row_count,
-       avg(probability) AS mean_probability, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS observed_rate
+       sum(probability::DECIMAL(30, 10))::DOUBLE / count(*)::DOUBLE AS mean_probability,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS observed_rate
 FROM scored WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY ALL"""
 
 OUTCOME_ROWS_SQL = """SELECT DISTINCT score_id, respondent_id, label, prediction, raw_score FROM model_scores
