@@ -224,7 +224,7 @@ def train_evaluate_mlp(spark: SparkSession, tables_dir: str, run_label: str = "l
     return train_and_evaluate(spark, tables_dir, "mlp", run_label)
 
 
-def compare_models(spark: SparkSession, tables_dir: str, run_label: str = "local", nodes: int = 1,
+def compare_models(spark: SparkSession, tables_dir: str, run_label: str = "comparison", nodes: int = 1,
                    out_dir: str | None = None, algorithms: Sequence[str] = mdl.ALGORITHMS) -> DataFrame:
     """The whole workflow: prepare or reuse the splits once, fit and score all four classifiers on
     the same (once-read, once-persisted) train split, evaluate all of them in one grouped pass and
