@@ -11,6 +11,8 @@ Subpackages:
 * ``operators`` -- reusable DataFrame operators (current rows, profiling, evaluation, models)
 * ``plans``     -- end-to-end jobs over a folder of survey tables, one function per report
 * ``streaming`` -- Structured Streaming forms of ingestion, dedupe, upsert and monitoring
+
+``python -m glucoframe <job> <tables_dir>`` runs any job from the command line.
 """
 
 __all__ = ["__version__"]
