@@ -1,9 +1,10 @@
 """Near copies: documents joined by the Jaccard similarity of their word 5-gram sets.
 
-Equal sets form a class, and only classes are compared. Two sets of similarity 3/4 share a shingle
-within the rarest quarter of each, so classes meet in blocks, one for each such shingle. A family of
-copies shares many blocks, so it is first tied together: every class is compared with one leader.
-Only blocks that still hold separate components go on to the index. It hashes shingles into groups
+Equal sets form a class, and only classes are compared. Two sets of similarity 3/4 share shingles
+among the rarest quarter of each, so classes meet in blocks, one for each such shingle. The larger
+the sets, the more blocks they must share, which rules out documents that merely quote the same
+passage. A family of copies shares many blocks, so it is first tied together: every class is compared
+with one leader, and what that leaves open with another. Only blocks that still hold separate components go on to the index. It hashes shingles into groups
 and takes the counts by group as the coordinates of a point. The sum of the smaller coordinates of
 two points bounds how many shingles their sets share, and the same sum over the upper
 corners of two R-tree nodes bounds it for all pairs between them. Pairs that survive are verified on
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucoframe.llm.common import read, store
@@ -26,10 +27,14 @@ SHINGLE_WORDS = 5
 # Two sets are linked when SHARE[1] * shared >= SHARE[0] * united.
 SHARE = (3, 4)
 SLOTS = 1 << 16  # counters that tell common shingles from rare ones
-GROUPS = 64  # coordinates of a point
+GROUPS = 256  # coordinates of a point
+# Times that families of copies are tied to leaders, others each time, before the index is built.
+TIE_ROUNDS = 3
 NODE_ROWS = 32
 TASK_MEMBERS = 4_096
 BROADCAST_ROWS = 2_000_000
+# For every so many shingles of a set, a similar set shares one more of its rare ones.
+SHINGLES_PER_BLOCK = 40
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,7 +66,7 @@ def describe(documents: DataFrame) -> DataFrame:
             sets = [shingles(t) for t in batch["text"]]
             if sets:
                 counts += np.bincount(np.concatenate(sets) & (SLOTS - 1), minlength=SLOTS)
-            points = [np.bincount(s >> 58 & GROUPS - 1, minlength=GROUPS).astype(np.int32).tobytes() for s in sets]
+            points = [np.bincount(s >> 32 & GROUPS - 1, minlength=GROUPS).clip(max=65_535).astype(np.uint16).tobytes() for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "class": [class_of(s) for s in sets], "point": points, "slot": None})
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"doc_id": None, "n": counts[slots], "class": None, "point": None, "slot": slots})
@@ -77,8 +82,12 @@ def commonness(counts: pd.DataFrame) -> np.ndarray:
 
 
 def rare_shingles(documents: DataFrame, level: np.ndarray) -> DataFrame:
-    """(shingle, class) for the shingles of each set of which any similar set holds at least one.
-    A task tells about equal sets once."""
+    """(shingle, class) for the rarest shingles of each set.
+
+    A similar set shares at least 3/4 of a set of n. So of the first n / 4 + k in order of
+    rarity, both sets have k in common, where k follows from the smaller one by :func:`least_blocks`.
+    A task tells about equal sets once.
+    """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         told = set()
         for batch in batches:
@@ -89,13 +98,18 @@ def rare_shingles(documents: DataFrame, level: np.ndarray) -> DataFrame:
                 if n and name not in told:
                     told.add(name)
                     order = np.lexsort((found, level[found & (SLOTS - 1)]))
-                    parts.append(found[order[:n + 1 - -(-n * SHARE[0] // SHARE[1])]])
+                    parts.append(found[order[:n - -(-n * SHARE[0] // SHARE[1]) + 1 + n // SHINGLES_PER_BLOCK]])
                     classes.append(name)
             if parts:
                 yield pd.DataFrame({"shingle": np.concatenate(parts), "class": np.repeat(classes, [len(p) for p in parts])})
     return documents.select("text").mapInPandas(rows, "shingle long, class long")
 
 
+def least_blocks(n: str) -> Column:
+    """How many blocks a set of ``n`` shingles shares with any similar set, whose size is 3/4 of n or more."""
+    return 1 + F.floor(F.ceil(F.col(n) * SHARE[0] / SHARE[1]) / SHINGLES_PER_BLOCK)
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """(node, root) for the nodes of ``edges`` (a, b); root is the smallest node that a node reaches.
 
@@ -135,11 +149,13 @@ def verify(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, text, goes_to in zip(batch["class"], batch["text"], batch["goes_to"]):
-                found = shingles(text)
-                if class_of(found) == name:
-                    out = pd.DataFrame([(g["a"], g["part"], g["place"]) for g in goes_to], columns=["a", "part", "place"])
-                    yield out.assign(b=name, found=[found.tobytes()] * len(out))
+            for start in range(0, len(batch), 256):
+                out = []
+                for name, text, goes_to in batch[["class", "text", "goes_to"]].iloc[start:start + 256].itertuples(index=False):
+                    found = shingles(text)
+                    if class_of(found) == name:
+                        out += [(g["a"], g["part"], g["place"], name, found.tobytes()) for g in goes_to]
+                yield pd.DataFrame(out, columns=["a", "part", "place", "b", "found"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leader, own = None, np.zeros(0, np.int64)
@@ -182,7 +198,7 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarr
 
 
 def index_blocks(blocks: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of classes in different components, by block.
+    """Candidate pairs (a, b) of classes in different components, with the number of their blocks.
 
     ``blocks`` holds shingle, class, root (its component) and point. A large block is cut into
     tiles, and each task searches one pair of tiles.
@@ -205,16 +221,16 @@ def index_blocks(blocks: DataFrame) -> DataFrame:
         found = []
         if len(rows):
             names, roots = rows["class"].to_numpy(), rows["root"].to_numpy()
-            points = np.frombuffer(b"".join(rows["point"]), np.int32).reshape(-1, GROUPS)
+            points = np.frombuffer(b"".join(rows["point"]), np.uint16).reshape(-1, GROUPS)
             for begin, end in zip(starts, [*starts[1:], len(rows)]):
                 if end - begin > 1:
                     x, y = candidate_pairs(points[begin:end], roots[begin:end])
                     found.append(np.stack([names[begin:end][x], names[begin:end][y]]))
         found = np.sort(np.concatenate(found, axis=1), axis=0) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"a": found[0], "b": found[1]}).drop_duplicates()
+        return pd.DataFrame({"a": found[0], "b": found[1]}).groupby(["a", "b"]).size().reset_index(name="n")
 
     keys = ["shingle", "low", "high"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long").distinct()
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -227,23 +243,36 @@ def near_copies(documents: DataFrame) -> DataFrame:
     described = store(describe(documents))
     docs = described.where("slot is null").select("doc_id", F.col("n").alias("n_shingles"), "class", "point")
     counts = described.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n"))
-    classes = store(docs.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point")))
+    classes = store(docs.where("n_shingles > 0").withColumnRenamed("n_shingles", "n").groupBy("class", "n").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"), least_blocks("n").alias("least")))
+    least = classes.select("class", "least")
 
-    def mixed(rows: DataFrame, value: str) -> DataFrame:
-        """Rows of blocks that hold more than one ``value``, with the smallest as ``leader``."""
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Rows (shingle, class, root) of blocks that hold more than one component."""
         block = Window.partitionBy("shingle")
-        return rows.withColumns({"leader": F.min(value).over(block), "last": F.max(value).over(block)}).where("leader <> last").drop("last")
+        return rows.withColumns({"low": F.min("root").over(block), "high": F.max("root").over(block)}).where("low <> high").drop("low", "high")
+
+    def with_partners(rows: DataFrame) -> DataFrame:
+        """Rows of the classes that are in enough mixed blocks to have a similar one elsewhere."""
+        enough = rows.groupBy("class").count().join(least, "class").where("count >= least").select("class")
+        return store(mixed(rows.join(enough, "class")))
 
     rare = rare_shingles(documents, commonness(counts.toPandas()))
-    blocks = store(mixed(rare.repartition("shingle"), "class").distinct())
-    ties = blocks.where("class <> leader").groupBy("class", "leader").count()
-    ties = ties.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("a")).select("a", F.col("class").alias("b"))
-    links = store(verify(documents, classes, ties))
-    roots = connect(links)
-    open_blocks = blocks.drop("leader").join(roots, F.col("class") == F.col("node"), "left").select(
-        "shingle", "class", F.coalesce("root", "class").alias("root"))
-    open_blocks = mixed(open_blocks, "root").drop("leader").join(classes.select("class", "point"), "class")
-    more = verify(documents, classes, index_blocks(open_blocks))
+    blocks = with_partners(store(mixed(rare.withColumn("root", F.col("class")).repartition("shingle")).distinct()))
+    links = None
+    for k in range(TIE_ROUNDS):
+        leader = F.min_by(F.struct("class", "root"), F.xxhash64(F.lit(k), "class")).over(Window.partitionBy("shingle"))
+        ties = blocks.withColumn("leader", leader).where("root <> leader.root").groupBy("class", "leader.class").agg(F.count("*").alias("count"))
+        ties = ties.toDF("class", "a", "count").join(least, "class").where("count >= least")
+        ties = ties.groupBy("class").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", F.col("class").alias("b"))
+        found = store(verify(documents, classes, ties))
+        links = links.unionAll(found) if links else found
+        roots = connect(links)
+        blocks = blocks.drop("root").join(roots, F.col("class") == F.col("node"), "left").select(
+            "shingle", "class", F.coalesce("root", "class").alias("root"))
+        blocks = with_partners(mixed(blocks))
+    pairs = index_blocks(blocks.join(classes.select("class", "point"), "class"))
+    pairs = pairs.join(least.withColumnRenamed("class", "a"), "a").where("n >= least").select("a", "b")
+    more = verify(documents, classes, pairs)
     roots = connect(links.unionAll(more))
 
     members = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
