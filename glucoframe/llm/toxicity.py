@@ -25,8 +25,11 @@ STEMS = (4, 5, 6, 7)
 SCORED = "score double, predicted int, offending array<string>"
 
 
-def terms_of(text: str) -> set[str]:
+def terms_of(text: str, heads: set[str] | None = None) -> set[str]:
+    """Terms of a text; with ``heads`` only of words that begin like a term that is looked for."""
     words = set(WORD.findall(text.lower()))
+    if heads is not None:
+        words = {w for w in words if w[:STEMS[0]] in heads}
     return words.union(*({w[:k] for w in words if len(w) > k} for k in STEMS))
 
 
@@ -38,14 +41,17 @@ class SentenceModel:
     bias: float
     background: float
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "heads", {t[:STEMS[0]] for t in self.weights})
+
     def sentence(self, text: str) -> float:
-        known = terms_of(text) & self.weights.keys()
+        known = terms_of(text, self.heads) & self.weights.keys()
         return sigmoid(self.bias + sum(self.weights[t] for t in sorted(known))) if known else 0.0
 
     def document(self, text: str | None) -> tuple[float, list[str]]:
         """Score of a text, and its sentences that are more likely toxic than not."""
         clean, offending = 1.0 - self.background, []
-        if text and not self.weights.keys().isdisjoint(terms_of(text)):
+        if text and not self.weights.keys().isdisjoint(terms_of(text, self.heads)):
             for sentence in SENTENCE.findall(text):
                 p = self.sentence(sentence)
                 clean *= 1.0 - p
