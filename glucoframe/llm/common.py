@@ -11,6 +11,8 @@ from glucoframe.sources.tables import shared_root, table_path
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows of a few numbers that are broadcast at most; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -32,3 +34,12 @@ def store(df: DataFrame) -> DataFrame:
 def n_words(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` whose doc_id isn't in the one column of ``ids``; rows without a doc_id stay.
+
+    The ids grow with the documents, so they are never broadcast.
+    """
+    ids = ids.toDF("dropped_id").where("dropped_id is not null").distinct().hint("merge")
+    return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoframe.llm.common import read
+from glucoframe.llm.common import read, without
 
 # 1 reads a word, 0 ignores it.
 MASKS = ("1110111", "11011011")
@@ -81,8 +81,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 20, lea
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any benchmark passage, all columns unchanged. Documents without an id stay."""
-    leaking = find_leaks(documents, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaking, documents["doc_id"] == F.col("leaking_id"), "left_anti")
+    return without(documents, find_leaks(documents, benchmark).select("doc_id"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

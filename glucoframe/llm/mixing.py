@@ -120,7 +120,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def repeat_by_mix(documents: DataFrame) -> DataFrame:
     """Documents as often as the mix begins them, all columns unchanged. Rows without an id stay once."""
-    uses = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("uses").alias("mixed_uses"))
+    uses = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("uses").alias("mixed_uses")).hint("merge")
     columns = [documents[c] for c in documents.columns]
     rows = documents.join(uses, documents["doc_id"] == uses["mixed_id"], "left")
     times = F.coalesce(F.col("mixed_uses"), F.lit(1)).cast("int")

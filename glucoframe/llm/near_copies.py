@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glucoframe.llm.common import read, store
+from glucoframe.llm.common import BROADCAST_ROWS, read, store, without
 
 SHINGLE_WORDS = 5
 # Two sets are linked when SHARE[1] * shared >= SHARE[0] * united.
@@ -32,7 +32,6 @@ GROUPS = 256  # coordinates of a point
 TIE_ROUNDS = 3
 NODE_ROWS = 32
 TASK_MEMBERS = 4_096
-BROADCAST_ROWS = 2_000_000
 # For every so many shingles of a set, a similar set shares one more of its rare ones.
 SHINGLES_PER_BLOCK = 40
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -284,8 +283,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id, all columns unchanged."""
-    copies = near_copies(documents).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(copies, documents["doc_id"] == F.col("copy_id"), "left_anti")
+    return without(documents, near_copies(documents).where("component_id <> doc_id").select("doc_id"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
