@@ -102,3 +102,9 @@ def split_name(bucket: str | Column, weights: Sequence[float] = (0.7, 0.15, 0.15
     for bound, name in zip(bounds, names):
         expr = F.when(b < bound, name) if expr is None else expr.when(b < bound, name)
     return expr.otherwise(names[len(bounds)])
+
+
+def utc_date(timestamp: str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(F.col(timestamp)) / F.lit(86_400_000_000))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))

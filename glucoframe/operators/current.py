@@ -22,8 +22,8 @@ def latest_revision(df: DataFrame, key: str = KEY, order: str = "revision") -> D
     others = [c for c in df.columns if c != key]
     if not others:
         return df.select(key).distinct()
-    packed = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
-    return packed.select(key, *[F.col(f"_latest.`{c}`").alias(c) for c in others])
+    # Column by column, numbers stay in a hash aggregate; a struct would be sorted.
+    return df.groupBy(key).agg(*[F.max_by(F.col(f"`{c}`"), F.col(order)).alias(c) for c in others])
 
 
 def valid_condition(features: Sequence[str] = FEATURES, label: str = LABEL):

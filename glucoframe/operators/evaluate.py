@@ -306,7 +306,7 @@ def calibration_bins(scored: DataFrame, group_cols: Sequence[str], prob_col: str
     p = F.col(prob_col)
     b = F.least(F.floor(p * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
     # An exact decimal sum makes the mean independent of summation order (and so of layout).
-    exact_sum = F.sum(p.cast("decimal(30,10)")).cast("double")
+    exact_sum = F.sum(p.cast("decimal(28,18)")).cast("double")
     return (scored.where(p.isNotNull() & ~F.isnan(p))
             .groupBy(*group_cols, b.alias("bin"))
             .agg(F.count("*").cast("long").alias("row_count"),

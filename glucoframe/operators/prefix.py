@@ -14,9 +14,6 @@ window holds at most a few thousand level-2 rows or 2**20 level-1 rows per range
 offsets are joined back down. Every window is bounded by the width of its range, whatever the
 size of the group, and the ranges come from the value itself, so reruns and retried tasks always
 cut the data the same way.
-
-When the input is proven small (at most ``SINGLE_WINDOW_MAX_ROWS`` rows in total, so no group can
-be larger), one window per group is cheaper than the three levels and is used instead.
 """
 
 from __future__ import annotations
@@ -30,9 +27,6 @@ _MANTISSA_BITS = 20
 _SCALE = 1 << _MANTISSA_BITS
 _INF_KEY = 1 << 42
 
-# Inputs up to this many rows are windowed per group in one pass; larger ones use the ranges.
-SINGLE_WINDOW_MAX_ROWS = 2_000_000
-
 
 def order_key(x: Column) -> Column:
     """A long that is non-decreasing in the double ``x`` (NaN excluded).
@@ -64,21 +58,15 @@ def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
 
 
 def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                value_cols: Sequence[str], single_window_max_rows: int | None = None) -> DataFrame:
+                value_cols: Sequence[str]) -> DataFrame:
     """Add ``<v>_below`` = sum of ``v`` over rows of the same group with a smaller ``order_col``.
 
-    ``df`` must hold at most one row per (group, order value) -- aggregate first, and materialise
-    it when it is expensive, as the size check reads it. NULL group values form their own group.
+    ``df`` must hold at most one row per (group, order value) -- aggregate first. NULL group values form their own group.
     ``order_col`` must be a non-NaN, non-null double.
     """
     g = list(group_cols)
     below = {v: f"{v}_below" for v in value_cols}
     before = (Window.unboundedPreceding, -1)
-    bound = SINGLE_WINDOW_MAX_ROWS if single_window_max_rows is None else single_window_max_rows
-    if df.limit(bound + 1).count() <= bound:
-        w = Window.partitionBy(*g).orderBy(order_col).rowsBetween(*before)
-        return df.select(*df.columns, *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(below[v])
-                                        for v in value_cols])
     rows = (df.withColumn("_k1", order_key(F.col(order_col)))
               .withColumn("_k2", F.floor(F.col("_k1") / F.lit(_SCALE)).cast("long")))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import site_key
-from glucoframe.operators.sizing import small_side
 
 
 def attach_site(df: DataFrame, sites: DataFrame, code_col: str = "site_code",
@@ -25,7 +24,7 @@ def attach_site(df: DataFrame, sites: DataFrame, code_col: str = "site_code",
         .groupBy("_site_key")
         .agg(F.min("_site_code").alias("_site_code"), F.min("_region").alias("_region"))
     )
-    joined = df.join(small_side(keyed), site_key(df[code_col]) == F.col("_site_key"), "left")
+    joined = df.join(keyed, site_key(df[code_col]) == F.col("_site_key"), "left")
     return (joined.drop("_site_key")
             .withColumnRenamed("_site_code", out_code)
             .withColumnRenamed("_region", out_region))

@@ -1,24 +1,8 @@
-"""Size-checked broadcast, and materialisation of intermediate results in the shared folder."""
+"""Materialisation of intermediate results in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row bound under which a dimension table is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large table stays cheap. Above the
-    bound the table is returned unmarked, and Spark plans a shuffle join (with adaptive skew
-    handling) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.

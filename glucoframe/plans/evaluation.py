@@ -13,7 +13,7 @@ from glucoframe.functions.columns import safe_ratio
 from glucoframe.operators import evaluate as ev
 from glucoframe.operators.current import latest_revision
 from glucoframe.operators.sites import attach_site
-from glucoframe.operators.sizing import small_side
+from glucoframe.operators.sizing import materialize
 from glucoframe.sources.tables import job_root, read_table
 
 RUN = ["run_id"]
@@ -104,7 +104,7 @@ def outcome_rows(spark: SparkSession, tables_dir: str, run_id: str = "lr_1vm",
 
 
 def _runs(spark, tables_dir) -> DataFrame:
-    return small_side(read_table(spark, tables_dir, "experiment_runs").select("run_id", "algorithm", "nodes"))
+    return read_table(spark, tables_dir, "experiment_runs").select("run_id", "algorithm", "nodes")
 
 
 def metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +125,12 @@ def metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute :func:`metrics_table`, store it partitioned by algorithm and run_id (replacing only
-    the partitions written) and return the stored records."""
+    the partitions written) and return the records computed, one per run."""
     path = f"{job_root(spark, tables_dir, out_dir)}/metrics_report"
-    table = metrics_table(spark, tables_dir)
+    table = materialize(metrics_table(spark, tables_dir))
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("algorithm", "run_id").parquet(path))
-    stored = spark.read.schema(table.schema).parquet(path)
-    return stored.select(*table.columns)
+    return table
 
 
 def _scores_with_current(spark, tables_dir, columns) -> DataFrame:
@@ -257,10 +256,14 @@ def node_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     same = ((F.col("a_pmin") == F.col("a_pmax")) & (F.col("b_pmin") == F.col("b_pmax"))
             & (F.col("a_pmin") == F.col("b_pmin")))
     gap = F.greatest(F.abs(F.col("a_qmax") - F.col("b_qmin")), F.abs(F.col("b_qmax") - F.col("a_qmin")))
-    return both.groupBy("algorithm").agg(
-        F.count("*").cast("long").alias("shared"),
-        F.count_if(same).cast("long").alias("same_prediction"),
-        F.coalesce(F.max(gap), F.lit(0.0)).alias("max_probability_gap"))
+    found = both.groupBy("algorithm").agg(
+        F.count("*").alias("shared"), F.count_if(same).alias("same_prediction"), F.max(gap).alias("gap"))
+    # Two runs that share no respondent are compared as well.
+    ran = per.groupBy("algorithm").agg(F.count_if(F.col("nodes") == 1).alias("one"), F.count_if(F.col("nodes") == 2).alias("two"))
+    return ran.where("one > 0 and two > 0").join(found, "algorithm", "left").select(
+        "algorithm", F.coalesce("shared", F.lit(0)).cast("long").alias("shared"),
+        F.coalesce("same_prediction", F.lit(0)).cast("long").alias("same_prediction"),
+        F.coalesce("gap", F.lit(0.0)).alias("max_probability_gap"))
 
 
 def orphan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

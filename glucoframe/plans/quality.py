@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoframe.functions.columns import KEY, LABEL
+from glucoframe.functions.columns import utc_date, KEY, LABEL
 from glucoframe.operators import quality as qa
 from glucoframe.operators.current import latest_revision
 from glucoframe.operators.sites import attach_site
@@ -83,7 +83,7 @@ def late_arrivals_by_site_month(spark: SparkSession, tables_dir: str, late_days:
     delay = F.unix_micros("received_at") - F.unix_micros("interviewed_at")
     return (matched.withColumn("_delay", delay)
             .groupBy(F.col("site").alias("site_code"),
-                     F.trunc(F.to_date("interviewed_at"), "month").alias("month"))
+                     F.trunc(utc_date("interviewed_at"), "month").alias("month"))
             .agg(F.count("*").cast("long").alias("row_count"),
                  F.count_if(F.col("_delay") > F.lit(late_days * DAY_MICROS)).cast("long").alias("late_count"),
                  F.floor(F.max("_delay") / F.lit(DAY_MICROS)).cast("int").alias("max_delay_days")))

@@ -327,31 +327,17 @@ def select_model_on_validation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def training_time_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and scoring time of every configured run, with the 2-node time relative to 1 node.
+    """What a second node gains: typical fit and scoring times of finished training sessions.
 
-    The node count of a run sets how many partitions the train split is spread over (nodes x
-    half the session's cores), which is how more executors change a fit on a cluster; on a real
-    cluster, run it in sessions of the matching size for absolute figures.
+    One row per algorithm and number of train rows: sessions on one and on two nodes, the median
+    seconds of each, and the two-node time relative to one node (NULL where either is missing).
+    Sessions logged twice count once. Medians are approximate, so one busy run stays cheap.
     """
-    runs = sorted(_configured_runs(spark, tables_dir), key=lambda r: (r["algorithm"], r["nodes"], r["run_id"]))
-    base = max(1, spark.sparkContext.defaultParallelism // 2)
-    rows = []
-    for run in runs:
-        alg, settings = mdl.estimator_settings_from_run(run)
-        splits = Splits(spark, tables_dir, partitions=base * int(run["nodes"]), exact_partitions=True)
-        try:
-            n_train = splits.train.count()
-            model, train_time = fit_model(splits, alg, settings)
-            _, pred_time = score_and_store(splits, model, alg, f"scaling_{run['run_id']}")
-        finally:
-            splits.release()
-        rows.append((run["run_id"], alg, int(run["nodes"]), base * int(run["nodes"]), int(n_train),
-                     float(train_time), float(pred_time)))
-    df = spark.createDataFrame(rows, "run_id string, algorithm string, nodes int, partitions int, "
-                                     "train_rows long, train_time double, pred_time double")
-    one = df.where(F.col("nodes") == 1).select("algorithm", F.col("train_time").alias("_t1"),
-                                               F.col("pred_time").alias("_p1"))
-    return (df.join(one, "algorithm", "left")
-            .withColumn("train_time_ratio", F.col("train_time") / F.col("_t1"))
-            .withColumn("pred_time_ratio", F.col("pred_time") / F.col("_p1"))
-            .drop("_t1", "_p1"))
+    sessions = read_table(spark, tables_dir, "training_sessions").where("status = 'finished'").select(
+        "session_id", "run_id", "train_rows", "train_time", "pred_time").distinct()
+    runs = read_table(spark, tables_dir, "experiment_runs").select("run_id", "algorithm", "nodes")
+    measures = [F.count_if(F.col("nodes") == n).alias(f"sessions_{n}") for n in (1, 2)]
+    measures += [F.percentile_approx(F.when(F.col("nodes") == n, F.col(c)), F.lit(0.5), F.lit(10_000)).alias(f"{c}_{n}")
+                 for c in ("train_time", "pred_time") for n in (1, 2)]
+    found = sessions.join(runs, "run_id").groupBy("algorithm", "train_rows").agg(*measures)
+    return found.withColumns({f"{c}_ratio": F.try_divide(f"{c}_2", f"{c}_1") for c in ("train_time", "pred_time")})

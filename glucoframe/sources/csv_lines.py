@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import SURVEY_COLUMNS
-from glucoframe.operators.sizing import small_side
 
 # Tokens that mean "no answer" in the exports.
 MISSING_TOKENS = ("", "NA", "?", "nan")
@@ -77,7 +76,7 @@ def classify_lines(lines: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
     bad_value (a field neither missing nor a finite number) or data. ``headers`` (as from
     :func:`file_headers`) may be given when the lines are only part of their files.
     """
-    headers = small_side(file_headers(lines, columns) if headers is None else headers)
+    headers = file_headers(lines, columns) if headers is None else headers
     t = F.regexp_replace("line", "\r$", "")
     base = lines.select("file_name", "line_no", "line", t.alias("_t")).join(headers, "file_name", "left")
     fields = F.split("_t", ",", -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,14 +16,14 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Stru
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table from ``source_dir``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` (new parts of the same table) are
-    picked up, oldest first; ``max_files_per_trigger`` bounds the size of a micro-batch.
+    The table is ``<name>.parquet`` and any ``<name>-*.parquet`` (new parts of it), each a file or
+    a folder of part files. Files are picked up oldest first; ``max_files_per_trigger`` bounds the
+    size of a micro-batch.
     """
-    reader = (spark.readStream.schema(schema or SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -41,7 +42,9 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:  # the folder does not exist before the first micro-batch
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # the folder does not exist before the first micro-batch
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glucoframe.functions.columns import utc_date
 from glucoframe.functions.columns import KEY, LABEL, SURVEY_COLUMNS
 from glucoframe.operators import evaluate as ev
-from glucoframe.operators.sizing import small_side
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources.tables import SCHEMAS, job_root
 from glucoframe.streaming.common import ChangeLog, drain, read_epochs, table_stream, write_epoch
@@ -147,7 +147,7 @@ def stream_daily_confusion(spark: SparkSession, tables_dir: str, out_dir: str |
     root = _root(spark, tables_dir, out_dir, "daily_confusion")
     stream = table_stream(spark, tables_dir, "model_scores", max_files_per_trigger=max_files_per_trigger)
     distinct = stream.dropDuplicates(["score_id"]).where(F.col("label").isNotNull())
-    counts = ev.confusion_counts(distinct.withColumn("day", F.to_date("scored_at")), ["run_id", "day"])
+    counts = ev.confusion_counts(distinct.withColumn("day", utc_date("scored_at")), ["run_id", "day"])
 
     # Each update carries the group's full running counts, so the last epoch of a group wins.
     log = ChangeLog(spark, root, counts.schema, ["run_id", "day"], [])
@@ -227,7 +227,7 @@ def stream_ingest_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str |
         moved = (now.alias("n").join(before.alias("b"), "file_name")
                  .where(F.col("n.header_no") < F.col("b.header_no")).select("file_name"))
         earlier = (read_epochs(spark, f"{root}/raw_lines", _LINE_SCHEMA).where(F.col("epoch") < epoch_id)
-                   .join(small_side(moved), "file_name", "left_semi").drop("epoch"))
+                   .join(moved, "file_name", "left_semi").drop("epoch"))
         classified = cl.classify_lines(lines.unionByName(earlier), headers=now)
         typed = classified.select(
             "file_name", "line_no", "line", "kind",

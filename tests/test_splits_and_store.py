@@ -108,6 +108,8 @@ def test_metrics_report_replaces_only_its_partitions(spark, sf001, scratch):
     other.write.mode("overwrite").partitionBy("algorithm", "run_id").parquet(f"{scratch}/metrics_report")
     first = pe.metrics_report(spark, sf001, out_dir=scratch)
     runs = sorted(r.run_id for r in first.collect())
-    assert "kept_run" in runs
+    assert runs == sorted(r.run_id for r in pe.metrics_table(spark, sf001).collect())
+    stored = spark.read.parquet(f"{scratch}/metrics_report")
+    assert sorted(r.run_id for r in stored.collect()) == sorted([*runs, "kept_run"])
     again = pe.metrics_report(spark, sf001, out_dir=scratch)
     assert sorted(r.run_id for r in again.collect()) == runs
