@@ -4,11 +4,14 @@ Equal sets form a class, and only classes are compared. Two sets of similarity 3
 among the rarest quarter of each, so classes meet in blocks, one for each such shingle. The larger
 the sets, the more blocks they must share, which rules out documents that merely quote the same
 passage. A family of copies shares many blocks, so it is first tied together: every class is compared
-with one leader, and what that leaves open with another. Only blocks that still hold separate components go on to the index. It hashes shingles into groups
-and takes the counts by group as the coordinates of a point. The sum of the smaller coordinates of
-two points bounds how many shingles their sets share, and the same sum over the upper
-corners of two R-tree nodes bounds it for all pairs between them. Pairs that survive are verified on
-the sets. So the cost follows the documents, not the pairs within a group of copies.
+with one leader, and what that leaves open with another. Only blocks that still hold separate
+components go on to the index. It hashes shingles into groups and takes the counts by group as the
+coordinates of a point. The sum of the smaller coordinates of two points bounds how many shingles
+their sets share, and the same sum over the upper corners of two R-tree nodes bounds it for all pairs
+between them. Pairs that survive are verified on the sets, the most promising of each class first:
+one link to a family makes its other members superfluous. Classes with more candidates than were
+looked at ask again for more, until none is left. So the cost follows the documents, not the pairs
+within a group of copies.
 """
 
 from __future__ import annotations
@@ -29,7 +32,10 @@ SHARE = (3, 4)
 SLOTS = 1 << 16  # counters that tell common shingles from rare ones
 GROUPS = 256  # coordinates of a point
 # Times that families of copies are tied to leaders, others each time, before the index is built.
-TIE_ROUNDS = 3
+TIE_ROUNDS = 2
+# Candidates that a class verifies at first, and how many times more whenever that was not all.
+FIRST_CANDIDATES, MORE_CANDIDATES = 4, 64
+BUFFERED_PAIRS = 1 << 20
 NODE_ROWS = 32
 TASK_MEMBERS = 4_096
 # For every so many shingles of a set, a similar set shares one more of its rare ones.
@@ -173,8 +179,9 @@ def verify(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
     return sent.repartition("a", "part").sortWithinPartitions("a", "part", "place").mapInPandas(compare, "a long, b long")
 
 
-def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of ``points`` in different components that may be similar, by an R-tree.
+def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of ``points`` in different components that may be similar, by an R-tree, and
+    the most that they can share of the sum of their sizes.
 
     Rows are packed into nodes in order of their size, the first by which similar sets agree.
     """
@@ -184,7 +191,7 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarr
     upper = np.stack([points[rows].max(axis=0) for rows in nodes])
     smallest = size[order[::NODE_ROWS]]
     p, q = SHARE[0], SHARE[0] + SHARE[1]  # shared >= p / q * (sum of sizes)
-    left, right = [], []
+    left, right, share = [], [], []
     for k, rows in enumerate(nodes):
         bound = np.minimum(upper[k], upper[k:]).sum(axis=1)
         for j in k + np.flatnonzero(q * bound >= p * (smallest[k] + smallest[k:])):
@@ -193,43 +200,60 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarr
             x, y = np.nonzero((q * shared >= p * (size[rows][:, None] + size[others])) & (component[rows][:, None] != component[others]))
             left.append(rows[x])
             right.append(others[y])
-    return (np.concatenate(left), np.concatenate(right))
+            share.append(shared[x, y] / (size[rows[x]] + size[others[y]]))
+    return np.concatenate(left), np.concatenate(right), np.concatenate(share)
 
 
-def index_blocks(blocks: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of classes in different components, with the number of their blocks.
+def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
+    """Candidates b for classes a, in another component: a, b, n (blocks they share) and place.
 
-    ``blocks`` holds shingle, class, root (its component) and point. A large block is cut into
-    tiles, and each task searches one pair of tiles.
+    ``blocks`` holds shingle, class, root (its component), linked, asks and point. Of two classes the
+    one without links asks for the other, else the smaller one. Each class that asks gets its
+    ``most`` + 1 most promising candidates, so a last place beyond ``most`` tells that there are more.
+    A large block is cut into tiles, and each task searches one pair of tiles.
     """
     tiles = blocks.groupBy("shingle").agg(F.ceil(F.count("*") / TASK_MEMBERS).alias("tiles"))
     rows = blocks.join(tiles, "shingle").withColumn("own", F.pmod("class", "tiles"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "point")
+    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "linked", "asks", "point")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame()
         for batch in batches:
             rest = pd.concat([rest, batch], ignore_index=True)
             starts = np.flatnonzero((rest[["shingle", "low", "high"]].diff() != 0).any(axis=1))
-            yield pairs(rest.iloc[:starts[-1]], starts)
+            yield candidates(rest.iloc[:starts[-1]], starts[:-1])
             rest = rest.iloc[starts[-1]:]
-        yield pairs(rest, np.zeros(1, int))
+        yield candidates(rest, np.zeros(1, int))
 
-    def pairs(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        found = []
+    def first(pairs: list[pd.DataFrame]) -> pd.DataFrame:
+        """Of each class in each tile, the most promising candidates."""
+        pairs = pd.concat(pairs).sort_values(["tile", "a", "share", "b"], ascending=[True, True, False, True])
+        return pairs.drop_duplicates(["tile", "a", "b"]).groupby(["tile", "a"]).head(most + 1)
+
+    def candidates(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        found, buffered = [pd.DataFrame({"tile": np.zeros(0, int), "a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "share": np.zeros(0)})], 0
         if len(rows):
-            names, roots = rows["class"].to_numpy(), rows["root"].to_numpy()
             points = np.frombuffer(b"".join(rows["point"]), np.uint16).reshape(-1, GROUPS)
+            names, roots, linked, asks = (rows[c].to_numpy() for c in ("class", "root", "linked", "asks"))
             for begin, end in zip(starts, [*starts[1:], len(rows)]):
-                if end - begin > 1:
-                    x, y = candidate_pairs(points[begin:end], roots[begin:end])
-                    found.append(np.stack([names[begin:end][x], names[begin:end][y]]))
-        found = np.sort(np.concatenate(found, axis=1), axis=0) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"a": found[0], "b": found[1]}).groupby(["a", "b"]).size().reset_index(name="n")
+                x, y, share = candidate_pairs(points[begin:end], roots[begin:end])
+                if len(x):
+                    x, y = x + begin, y + begin
+                    turned = (linked[x] > linked[y]) | ((linked[x] == linked[y]) & (names[x] > names[y]))
+                    x, y = np.where(turned, y, x), np.where(turned, x, y)
+                    found.append(pd.DataFrame({"tile": begin, "a": names[x], "b": names[y], "share": share})[asks[x]])
+                    buffered += len(x)
+                    if buffered > BUFFERED_PAIRS:
+                        found, buffered = [first(found)], 0
+        return first(found).groupby(["a", "b", "share"]).size().reset_index(name="n")
 
     keys = ["shingle", "low", "high"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    found = rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long, share double, n long")
+    # A pair among the first of a class is among its first in every block, so its n is complete.
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("share"), "b"))
+    found = found.groupBy("a", "b", "share").agg(F.sum("n").alias("n")).withColumn("place", place)
+    return found.where(F.col("place") <= most + 1).select("a", "b", "n", "place")
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -255,6 +279,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
         enough = rows.groupBy("class").count().join(least, "class").where("count >= least").select("class")
         return store(mixed(rows.join(enough, "class")))
 
+    def still_open(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+        """``blocks`` by the components that are known now, without what these have settled."""
+        blocks = blocks.select("shingle", "class").join(roots, F.col("class") == F.col("node"), "left")
+        return with_partners(mixed(blocks.select("shingle", "class", F.coalesce("root", "class").alias("root"))))
+
     rare = rare_shingles(documents, commonness(counts.toPandas()))
     blocks = with_partners(store(mixed(rare.withColumn("root", F.col("class")).repartition("shingle")).distinct()))
     links = None
@@ -266,13 +295,24 @@ def near_copies(documents: DataFrame) -> DataFrame:
         found = store(verify(documents, classes, ties))
         links = links.unionAll(found) if links else found
         roots = connect(links)
-        blocks = blocks.drop("root").join(roots, F.col("class") == F.col("node"), "left").select(
-            "shingle", "class", F.coalesce("root", "class").alias("root"))
-        blocks = with_partners(mixed(blocks))
-    pairs = index_blocks(blocks.join(classes.select("class", "point"), "class"))
-    pairs = pairs.join(least.withColumnRenamed("class", "a"), "a").where("n >= least").select("a", "b")
-    more = verify(documents, classes, pairs)
-    roots = connect(links.unionAll(more))
+        blocks = still_open(blocks, roots)
+
+    # Who asks whom must not change between rounds, so it goes by the links known before the first.
+    linked = roots.select(F.col("node").alias("class"), F.lit(True).alias("linked"))
+    points = store(classes.select("class", "point").join(linked, "class", "left").withColumns({"linked": F.coalesce("linked", F.lit(False)), "asks": F.lit(True)}))
+    most = FIRST_CANDIDATES
+    while True:
+        found = store(index_blocks(blocks.join(points, "class"), most))
+        pairs = found.where(F.col("place") <= most).join(least.withColumnRenamed("class", "a"), "a").where("n >= least")
+        links = links.unionAll(store(verify(documents, classes, pairs.select("a", "b"))))
+        roots = connect(links)
+        unfinished = found.where(F.col("place") > most).select(F.col("a").alias("class"), F.lit(True).alias("asks"))
+        if unfinished.isEmpty():
+            break
+        points = points.drop("asks").join(unfinished, "class", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+        asked = blocks.join(unfinished, "class", "left_semi").select("shingle").distinct()
+        blocks = still_open(blocks.join(asked, "shingle", "left_semi"), roots)
+        most *= MORE_CANDIDATES
 
     members = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
     first = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
