@@ -179,22 +179,24 @@ def verify(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
     return sent.repartition("a", "part").sortWithinPartitions("a", "part", "place").mapInPandas(compare, "a long, b long")
 
 
-def candidate_pairs(points: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows of ``points`` in different components that may be similar, by an R-tree, and
     the most that they can share of the sum of their sizes.
 
-    Rows are packed into nodes in order of their size, the first by which similar sets agree.
+    Rows are packed into nodes in order of their size, the first by which similar sets agree. Those
+    that ask are packed apart, and two nodes without any are not compared.
     """
     size = points.sum(axis=1)
-    order = np.argsort(size, kind="stable")
+    order = np.lexsort((size, asks))
     nodes = [order[k:k + NODE_ROWS] for k in range(0, len(order), NODE_ROWS)]
     upper = np.stack([points[rows].max(axis=0) for rows in nodes])
-    smallest = size[order[::NODE_ROWS]]
+    smallest = np.array([size[rows].min() for rows in nodes])
+    asking = np.array([asks[rows].any() for rows in nodes])
     p, q = SHARE[0], SHARE[0] + SHARE[1]  # shared >= p / q * (sum of sizes)
     left, right, share = [], [], []
     for k, rows in enumerate(nodes):
         bound = np.minimum(upper[k], upper[k:]).sum(axis=1)
-        for j in k + np.flatnonzero(q * bound >= p * (smallest[k] + smallest[k:])):
+        for j in k + np.flatnonzero((asking[k] | asking[k:]) & (q * bound >= p * (smallest[k] + smallest[k:]))):
             others = nodes[j]
             shared = np.minimum(points[rows][:, None], points[others]).sum(axis=2)
             x, y = np.nonzero((q * shared >= p * (size[rows][:, None] + size[others])) & (component[rows][:, None] != component[others]))
@@ -237,7 +239,7 @@ def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
             points = np.frombuffer(b"".join(rows["point"]), np.uint16).reshape(-1, GROUPS)
             names, roots, linked, asks = (rows[c].to_numpy() for c in ("class", "root", "linked", "asks"))
             for begin, end in zip(starts, [*starts[1:], len(rows)]):
-                x, y, share = candidate_pairs(points[begin:end], roots[begin:end])
+                x, y, share = candidate_pairs(points[begin:end], roots[begin:end], asks[begin:end])
                 if len(x):
                     x, y = x + begin, y + begin
                     turned = (linked[x] > linked[y]) | ((linked[x] == linked[y]) & (names[x] > names[y]))
