@@ -17,6 +17,7 @@ within a group of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,20 +42,52 @@ TASK_MEMBERS = 4_096
 # For every so many shingles of a set, a similar set shares one more of its rare ones.
 SHINGLES_PER_BLOCK = 40
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0xD1342543DE82EF93
+# A random number for each byte; none for white space, and a capital has that of its small letter.
+BYTE_VALUES = np.random.RandomState(5).randint(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES[list(b" \t\n\v\f\r")] = 0
+BYTE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
+
+
+@lru_cache
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first 2 ** bits powers of ``base``, modulo 2 ** 64."""
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word: the sum of its bytes' values, each times a power of BASE by its place.
+
+    Summed over the places in the text and then moved to the start of the word, so the whole text
+    takes a few array operations. Words are split at ASCII white space and A-Z count as a-z.
+    """
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    values, bits = BYTE_VALUES[data], len(data).bit_length()
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    values *= powers(BASE, bits)[:len(data)]
+    return np.add.reduceat(values, starts) * powers(pow(BASE, -1, 1 << 64), bits)[starts]
 
 
 def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles. Words are split at ASCII white space and A-Z
-    count as a-z. Fewer words than a shingle has make a single one; no words make none."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
+    """Sorted distinct hashes of a text's shingles. Fewer words than a shingle has make a single
+    one; no words make none."""
+    hashed = word_hashes(text or "")
+    width = min(SHINGLE_WORDS, len(hashed))
     if not width:
         return hashed.view(np.int64)
-    mixed = np.full(len(words) - width + 1, width, np.uint64)
+    hashed ^= hashed >> np.uint64(32)
+    mixed = np.full(len(hashed) - width + 1, width, np.uint64)
     for k in range(width):
-        mixed = (mixed ^ hashed[k:len(words) - width + 1 + k]) * FACTOR
-        mixed ^= mixed >> np.uint64(29)
+        mixed += hashed[k:len(hashed) - width + 1 + k]
+        mixed *= FACTOR
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= FACTOR
+    mixed ^= mixed >> np.uint64(32)
     return np.unique(mixed.view(np.int64))
 
 
@@ -207,9 +240,9 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray)
 
 
 def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
-    """Candidates b for classes a, in another component: a, b, n (blocks they share) and place.
+    """Candidates b for classes a, in another component: a, b, n (shingles whose blocks they share) and place.
 
-    ``blocks`` holds shingle, class, root (its component), linked, asks and point. Of two classes the
+    ``blocks`` holds shingle, class, root (its component), weight (of the block), linked, asks and point. Of two classes the
     one without links asks for the other, else the smaller one. Each class that asks gets its
     ``most`` + 1 most promising candidates, so a last place beyond ``most`` tells that there are more.
     A large block is cut into tiles, and each task searches one pair of tiles.
@@ -217,7 +250,7 @@ def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
     tiles = blocks.groupBy("shingle").agg(F.ceil(F.count("*") / TASK_MEMBERS).alias("tiles"))
     rows = blocks.join(tiles, "shingle").withColumn("own", F.pmod("class", "tiles"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "linked", "asks", "point")
+    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "weight", "linked", "asks", "point")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame()
@@ -234,21 +267,21 @@ def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
         return pairs.drop_duplicates(["tile", "a", "b"]).groupby(["tile", "a"]).head(most + 1)
 
     def candidates(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        found, buffered = [pd.DataFrame({"tile": np.zeros(0, int), "a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "share": np.zeros(0)})], 0
+        found, buffered = [pd.DataFrame({"tile": np.zeros(0, int), "a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "share": np.zeros(0), "n": np.zeros(0, int)})], 0
         if len(rows):
             points = np.frombuffer(b"".join(rows["point"]), np.uint16).reshape(-1, GROUPS)
-            names, roots, linked, asks = (rows[c].to_numpy() for c in ("class", "root", "linked", "asks"))
+            names, roots, weights, linked, asks = (rows[c].to_numpy() for c in ("class", "root", "weight", "linked", "asks"))
             for begin, end in zip(starts, [*starts[1:], len(rows)]):
                 x, y, share = candidate_pairs(points[begin:end], roots[begin:end], asks[begin:end])
                 if len(x):
                     x, y = x + begin, y + begin
                     turned = (linked[x] > linked[y]) | ((linked[x] == linked[y]) & (names[x] > names[y]))
                     x, y = np.where(turned, y, x), np.where(turned, x, y)
-                    found.append(pd.DataFrame({"tile": begin, "a": names[x], "b": names[y], "share": share})[asks[x]])
+                    found.append(pd.DataFrame({"tile": begin, "a": names[x], "b": names[y], "share": share, "n": weights[begin]})[asks[x]])
                     buffered += len(x)
                     if buffered > BUFFERED_PAIRS:
                         found, buffered = [first(found)], 0
-        return first(found).groupby(["a", "b", "share"]).size().reset_index(name="n")
+        return first(found).groupby(["a", "b", "share"], as_index=False)["n"].sum()
 
     keys = ["shingle", "low", "high"]
     found = rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long, share double, n long")
@@ -272,26 +305,34 @@ def near_copies(documents: DataFrame) -> DataFrame:
     least = classes.select("class", "least")
 
     def mixed(rows: DataFrame) -> DataFrame:
-        """Rows (shingle, class, root) of blocks that hold more than one component."""
+        """Rows (shingle, class, root, weight) of blocks that hold more than one component."""
         block = Window.partitionBy("shingle")
         return rows.withColumns({"low": F.min("root").over(block), "high": F.max("root").over(block)}).where("low <> high").drop("low", "high")
 
     def with_partners(rows: DataFrame) -> DataFrame:
-        """Rows of the classes that are in enough mixed blocks to have a similar one elsewhere."""
-        enough = rows.groupBy("class").count().join(least, "class").where("count >= least").select("class")
-        return store(mixed(rows.join(enough, "class")))
+        """Rows of the classes that are in enough mixed blocks to have a similar one elsewhere.
+
+        A shared passage makes a block for each of its shingles. Blocks of the same classes become
+        one, whose weight is their number.
+        """
+        enough = rows.groupBy("class").agg(F.sum("weight").alias("shared")).join(least, "class").where("shared >= least").select("class")
+        block = Window.partitionBy("shingle")
+        members = F.xxhash64(F.count("*").over(block), F.bit_xor(F.xxhash64("class")).over(block))
+        rows = mixed(rows.join(enough, "class")).withColumn("members", members)
+        return store(rows.groupBy(F.col("members").alias("shingle"), "class", "root").agg(F.sum("weight").alias("weight")))
 
     def still_open(blocks: DataFrame, roots: DataFrame) -> DataFrame:
         """``blocks`` by the components that are known now, without what these have settled."""
-        blocks = blocks.select("shingle", "class").join(roots, F.col("class") == F.col("node"), "left")
-        return with_partners(mixed(blocks.select("shingle", "class", F.coalesce("root", "class").alias("root"))))
+        blocks = blocks.select("shingle", "class", "weight").join(roots, F.col("class") == F.col("node"), "left")
+        return with_partners(mixed(blocks.select("shingle", "class", F.coalesce("root", "class").alias("root"), "weight")))
 
     rare = rare_shingles(documents, commonness(counts.toPandas()))
-    blocks = with_partners(store(mixed(rare.withColumn("root", F.col("class")).repartition("shingle")).distinct()))
+    rare = rare.withColumns({"root": F.col("class"), "weight": F.lit(1).cast("long")})
+    blocks = with_partners(store(mixed(rare.repartition("shingle")).distinct()))
     links = None
     for k in range(TIE_ROUNDS):
         leader = F.min_by(F.struct("class", "root"), F.xxhash64(F.lit(k), "class")).over(Window.partitionBy("shingle"))
-        ties = blocks.withColumn("leader", leader).where("root <> leader.root").groupBy("class", "leader.class").agg(F.count("*").alias("count"))
+        ties = blocks.withColumn("leader", leader).where("root <> leader.root").groupBy("class", "leader.class").agg(F.sum("weight").alias("count"))
         ties = ties.toDF("class", "a", "count").join(least, "class").where("count >= least")
         ties = ties.groupBy("class").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", F.col("class").alias("b"))
         found = store(verify(documents, classes, ties))
