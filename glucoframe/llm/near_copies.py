@@ -57,14 +57,15 @@ def powers(base: int, bits: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def word_hashes(text: str) -> np.ndarray:
+def word_hashes(text: str, byte_values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """A hash of each word: the sum of its bytes' values, each times a power of BASE by its place.
 
     Summed over the places in the text and then moved to the start of the word, so the whole text
-    takes a few array operations. Words are split at ASCII white space and A-Z count as a-z.
+    takes a few array operations. Words are split at ASCII white space, and A-Z count as a-z unless
+    other ``byte_values`` are given.
     """
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    values, bits = BYTE_VALUES[data], len(data).bit_length()
+    values, bits = byte_values[data], len(data).bit_length()
     inside = values != 0
     starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
     if not len(starts):

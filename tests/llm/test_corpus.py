@@ -147,6 +147,18 @@ def test_junk_is_rejected(spark, odd_documents):
     assert quality.keep_good(odd_documents, docs.limit(0).select("doc_id")).count() == odd_documents.count()
 
 
+def test_shuffled_and_repeated_words_are_rejected(spark):
+    # Made up: sentences whose words follow each other in a fixed order, and the same words out of order.
+    def text(seed):
+        rng = random.Random(seed)
+        return " ".join(" ".join(VOCABULARY[10 * k:10 * k + 10]) for k in rng.choices(range(10), k=12))
+    shuffled = [" ".join(random.Random(i).sample(text(i).split(), 120)) for i in range(300, 310)]
+    rows = [(i, text(i), "en") for i in range(250)] + [(300 + i, t, "en") for i, t in enumerate(shuffled)] + [(400, "baka " * 120, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in quality.keep_good(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    assert not kept & {*range(300, 310), 400} and len(kept) >= 240
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf001)
