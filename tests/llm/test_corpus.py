@@ -73,6 +73,15 @@ def test_lines_within_one_word_go(spark):
     assert found == {1: f"{line}\nshort\n", 2: "b c d e f g h a", 3: None, 4: ""}
 
 
+def test_long_lines_within_a_tenth_of_their_words_go(spark):
+    line = [f"w{i}" for i in range(30)]
+    three = ["x", *line[:12], "y", *line[13:29]]  # one inserted, one replaced, one deleted
+    four = ["p", *line[1:9], "q", *line[10:19], "r", *line[20:29], "s"]
+    rows = [(1, " ".join(line)), (2, " ".join(three)), (3, " ".join(four))]
+    found = {r["doc_id"]: r["n_removed"] for r in lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 0, 2: 1, 3: 0}
+
+
 def test_leaks_survive_substitutions(spark, odd_documents):
     item = words(50, 40)
     copied = [w if i % 9 else "other" for i, w in enumerate(item)]
