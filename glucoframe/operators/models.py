@@ -82,22 +82,24 @@ def estimator_settings_from_run(run) -> tuple[str, dict]:
 
 
 def to_vectors(df: DataFrame, features_col: str = "features") -> DataFrame:
-    """Turn an ``array<double>`` features column into an MLlib vector column."""
+    """Turn an ``array<double>`` features column into an MLlib vector column; a vector column stays."""
+    if not df.schema[features_col].dataType.typeName() == "array":
+        return df
     return df.withColumn(features_col, array_to_vector(F.col(features_col)))
 
 
-def training_frame(df: DataFrame, key: str, partitions: int, exact: bool = False) -> DataFrame:
+# Train rows in one partition at most, so that a partition of vectors stays well below a gigabyte.
+PARTITION_ROWS = 1_000_000
+
+
+def training_frame(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Train rows as vectors, persisted (with spill to disk) for the many passes of a fit.
 
-    A stored split is read in file-sized partitions, which already spreads a large table over
-    the cluster without a shuffle. Only when it yields fewer than ``partitions`` input
-    partitions (a small table in a few files) are rows hash-partitioned by key and sorted
-    within partitions, so every core takes part and the layout, hence a seeded fit, repeats.
-    ``exact=True`` always lays the rows out over exactly ``partitions`` partitions.
+    Rows are hash-partitioned by key and sorted within partitions. Seeded fits draw their samples by
+    partition and row, so they repeat however the rows were stored.
     """
-    if exact or df.rdd.getNumPartitions() < partitions:
-        df = df.repartition(partitions, key).sortWithinPartitions(key)
-    return to_vectors(df).select(key, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    laid = df.repartition(partitions, key).sortWithinPartitions(key)
+    return to_vectors(laid).select(key, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(algorithm: str, train: DataFrame, settings: dict | None = None, n_features: int | None = None):

@@ -7,10 +7,12 @@ written (which times the scoring and cuts lineage) before metrics are computed f
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +59,7 @@ class Splits:
     """The stored splits of one prepared dataset, read once and shared by every model."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 partitions: int | None = None, exact_partitions: bool = False):
+                 partitions: int | None = None):
         self.spark = spark
         self.root = ensure_prepared(spark, tables_dir, out_dir)
         self.jobs = job_root(spark, tables_dir, out_dir)
@@ -65,8 +67,8 @@ class Splits:
         settings = store.stored_settings(spark, self.root)
         self.digest = store.digest(settings)
         self.features = list(settings["features"])
-        self.partitions = partitions or spark.sparkContext.defaultParallelism
-        self.exact_partitions = exact_partitions
+        rows = json.loads(settings["scaler"])["n"]
+        self.partitions = partitions or max(spark.sparkContext.defaultParallelism, 1 + rows // mdl.PARTITION_ROWS)
         self._train = None
         self._frames: dict[str, DataFrame] = {}
         self.n_features = len(self.features)
@@ -83,7 +85,7 @@ class Splits:
     def train(self) -> DataFrame:
         if self._train is None:
             raw = self.data.where(F.col("split") == "train").select(KEY, "label", "features")
-            self._train = mdl.training_frame(raw, KEY, self.partitions, self.exact_partitions)
+            self._train = mdl.training_frame(raw, KEY, self.partitions)
             self._train.count()
         return self._train
 
@@ -96,6 +98,16 @@ class Splits:
         self._frames = {}
 
 
+def at_once(spark: SparkSession, call: Callable, arguments: Iterable[tuple], threads: int) -> list:
+    """Results of ``call`` for each of the ``arguments``, with several calls' Spark jobs running side by side.
+
+    A fit runs many short jobs in a row, which leaves executors idle between them; other fits fill
+    the gaps.
+    """
+    with ThreadPool(threads) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda a: call(*a)), list(arguments), chunksize=1)
+
+
 def _model_path(splits: Splits, algorithm: str, settings: dict) -> str:
     return f"{splits.jobs}/models/{algorithm}-{store.digest({'data': splits.digest, **settings})[:16]}"
 
