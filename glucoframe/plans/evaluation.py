@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glucoframe.functions.columns import safe_ratio
+from glucoframe.functions.columns import KEY, safe_ratio
 from glucoframe.operators import evaluate as ev
+from glucoframe.operators import paired
 from glucoframe.operators.current import latest_revision
 from glucoframe.operators.sites import attach_site
 from glucoframe.operators.sizing import materialize
@@ -275,6 +276,12 @@ def orphan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score_id", "run_id", "respondent_id")
 
 
+def auc_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of model runs, whether their AUCs differ by more than chance on the respondents both scored."""
+    ranked = scored_rows(spark, tables_dir).where(F.col("label").isin(0.0, 1.0) & F.col("raw_score").isNotNull() & ~F.isnan("raw_score"))
+    return paired.auc_differences(ranked.select("run_id", KEY, "label", "raw_score"), KEY)
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 SCORED_CTE = """scored AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL),
@@ -428,3 +435,26 @@ FROM per a JOIN per b ON a.respondent_id = b.respondent_id AND a.run_id < b.run_
 
 ORPHAN_SCORES_SQL = """SELECT DISTINCT score_id, run_id, respondent_id FROM model_scores m
 WHERE NOT EXISTS (SELECT 1 FROM survey_responses s WHERE s.respondent_id = m.respondent_id)"""
+
+AUC_DIFFERENCES_SQL = """WITH once AS (SELECT run_id, respondent_id, any_value(label) AS label, any_value(raw_score) AS score
+    FROM (SELECT DISTINCT score_id, run_id, respondent_id, label, raw_score FROM model_scores)
+    WHERE label IN (0, 1) AND NOT isnan(raw_score) GROUP BY ALL HAVING count(*) = 1),
+pairs AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.label, a.score AS score_a, b.score AS score_b
+    FROM once a JOIN once b ON a.respondent_id = b.respondent_id AND a.label = b.label AND a.run_id < b.run_id),
+places AS (SELECT *, count(*) FILTER (label = 1) OVER p AS positives, count(*) FILTER (label = 0) OVER p AS negatives,
+    (count(*) FILTER (label = 0) OVER a + coalesce(count(*) FILTER (label = 0) OVER a_below, 0)) / 2 AS neg_a,
+    (count(*) FILTER (label = 0) OVER b + coalesce(count(*) FILTER (label = 0) OVER b_below, 0)) / 2 AS neg_b,
+    (count(*) FILTER (label = 1) OVER a + coalesce(count(*) FILTER (label = 1) OVER a_below, 0)) / 2 AS pos_a,
+    (count(*) FILTER (label = 1) OVER b + coalesce(count(*) FILTER (label = 1) OVER b_below, 0)) / 2 AS pos_b
+    FROM pairs WINDOW p AS (PARTITION BY run_a, run_b),
+        a AS (PARTITION BY run_a, run_b ORDER BY score_a RANGE UNBOUNDED PRECEDING),
+        b AS (PARTITION BY run_a, run_b ORDER BY score_b RANGE UNBOUNDED PRECEDING),
+        a_below AS (PARTITION BY run_a, run_b ORDER BY score_a RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+        b_below AS (PARTITION BY run_a, run_b ORDER BY score_b RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)),
+measured AS (SELECT run_a, run_b, positives, negatives, avg(neg_a / negatives) FILTER (label = 1) AS auc_a,
+    avg(neg_b / negatives) FILTER (label = 1) AS auc_b,
+    sqrt(var_samp((neg_a - neg_b) / negatives) FILTER (label = 1) / positives
+        + var_samp((pos_a - pos_b) / positives) FILTER (label = 0) / negatives) AS standard_error
+    FROM places WHERE positives >= 2 AND negatives >= 2 GROUP BY run_a, run_b, positives, negatives)
+SELECT *, CASE WHEN standard_error > 0 THEN (auc_a - auc_b) / standard_error END AS z,
+    CASE WHEN standard_error > 0 THEN abs(auc_a - auc_b) / standard_error > 1.96 END AS differs FROM measured"""

@@ -37,7 +37,9 @@ def invalid_reason(features: Sequence[str], label: str = LABEL) -> Column:
     return F.coalesce(*checks)
 
 
-def _settings(spark, tables_dir, features, weights, seed, fit_on) -> dict:
+def split_settings(spark: SparkSession, tables_dir: str, features: Sequence[str], weights: Sequence[float],
+                   seed: int, fit_on: str) -> dict:
+    """What determines stored splits: the source with its present files, and every setting."""
     return {
         "source": table_path(tables_dir, "survey_responses"),
         "snapshot": store.source_snapshot(spark, table_path(tables_dir, "survey_responses")),
@@ -59,7 +61,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None =
     cb = codebook(spark, tables_dir)
     feats = cb.feature_names
     root = f"{job_root(spark, tables_dir, out_dir)}/prepared"
-    settings = _settings_record or _settings(spark, tables_dir, feats, weights, seed, fit_on)
+    settings = _settings_record or split_settings(spark, tables_dir, feats, weights, seed, fit_on)
     store.mark_building(spark, root, settings)
 
     raw = read_table(spark, tables_dir, "survey_responses")
@@ -105,7 +107,7 @@ def prepare_or_reuse_dataset(spark: SparkSession, tables_dir: str, out_dir: str
     otherwise rebuild it. A second run in a row rewrites nothing."""
     feats = codebook(spark, tables_dir).feature_names
     root = prepared_root(spark, tables_dir, out_dir)
-    wanted = _settings(spark, tables_dir, feats, weights, seed, fit_on)
+    wanted = split_settings(spark, tables_dir, feats, weights, seed, fit_on)
     stored = store.complete_settings(spark, root)
     if stored is not None and {k: v for k, v in stored.items() if k != "scaler"} == wanted:
         return prepared_rows(spark, root)

@@ -3,6 +3,7 @@
 
 import pytest
 
+from glucoframe.plans import completion as comp
 from glucoframe.plans import evaluation as ev
 from glucoframe.plans import ingestion as ing
 from glucoframe.plans import preparation as prep
@@ -56,6 +57,8 @@ CASES = [
     (ev.model_disagreement, ev.MODEL_DISAGREEMENT_SQL),
     (ev.node_count_consistency, ev.NODE_COUNT_CONSISTENCY_SQL),
     (ev.orphan_scores, ev.ORPHAN_SCORES_SQL),
+    (ev.auc_differences, ev.AUC_DIFFERENCES_SQL),
+    (comp.prepare_complete_dataset, comp.PREPARE_COMPLETE_DATASET_SQL),
     (prep.prepare_dataset, prep.PREPARE_DATASET_SQL),
     (prep.prepare_or_reuse_dataset, prep.PREPARE_OR_REUSE_DATASET_SQL),
     (prep.feature_pipeline, prep.FEATURE_PIPELINE_SQL),
