@@ -299,6 +299,22 @@ def threshold_sweep(scored: DataFrame, group_cols: Sequence[str], prob_col: str
     return long.select("*", sensitivity().alias("sensitivity"), specificity().alias("specificity"))
 
 
+def best_thresholds(scored: DataFrame, group_cols: Sequence[str], prob_col: str = "probability",
+                    label_col: str = "label") -> DataFrame:
+    """The probability per group from which rows are best called positive: threshold.
+
+    Of all probabilities in the group it is the one with the highest sensitivity + specificity, on a
+    tie the highest. Both are compared as whole numbers, so rounding never decides.
+    """
+    summary = score_summary(scored, group_cols, prob_col, label_col, pred_col=None)
+    totals = _ranked(summary).groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    cum = _null_safe_join(cumulative_counts(summary, group_cols), totals, group_cols)
+    p, n = (F.greatest(F.col(c), F.lit(1)).cast("decimal(19,0)") for c in ("_p", "_n"))
+    quality = (F.col("_p") - F.col("pos_below")) * n + F.col("neg_below") * p
+    best = F.max(F.struct(quality.alias("quality"), F.col("score").alias("threshold")))
+    return cum.groupBy(*group_cols).agg(best["threshold"].alias("threshold"))
+
+
 def calibration_bins(scored: DataFrame, group_cols: Sequence[str], prob_col: str = "probability",
                      label_col: str = "label", bins: int = 10) -> DataFrame:
     """Reliability table: per group and equal-width probability bin, rows, mean probability and

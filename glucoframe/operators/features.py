@@ -9,10 +9,11 @@ the estimator boundary.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import feature_array
@@ -35,6 +36,17 @@ class Scaler:
         d = json.loads(text)
         return Scaler(tuple(d["features"]), tuple(d["means"]), tuple(d["sds"]), int(d["n"]))
 
+    def merged(self, other: "Scaler") -> "Scaler":
+        """The scaler of both sets of rows together, as if fitted on their union."""
+        n = self.n + other.n
+        means, sds = [], []
+        for m1, s1, m2, s2 in zip(self.means, self.sds, other.means, other.sds):
+            apart = m2 - m1
+            squares = (s1 or 0.0) ** 2 * (self.n - 1) + (s2 or 0.0) ** 2 * (other.n - 1) + apart**2 * self.n * other.n / n
+            means.append(m1 + apart * other.n / n)
+            sds.append(math.sqrt(squares / (n - 1)))
+        return Scaler(self.features, tuple(means), tuple(sds), n)
+
     def scaled(self, i: int) -> Column:
         """(x - mean) / sd for feature i; a zero (or undefined) deviation gives 0.0."""
         x, m, s = F.col(self.features[i]).cast("double"), self.means[i], self.sds[i]
@@ -49,18 +61,27 @@ class Scaler:
         return df.select(*keep, self.scaled_array().alias(out))
 
 
-def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
-    """Fit a :class:`Scaler` with one aggregate pass; only 2 x len(features) numbers reach the driver."""
+def moments(features: Sequence[str]) -> list[Column]:
+    """The aggregates that make up a :class:`Scaler`."""
     aggs = [F.count("*").alias("n")]
     for i, f in enumerate(features):
         aggs += [F.avg(F.col(f).cast("double")).alias(f"m{i}"),
                  F.stddev_samp(F.col(f).cast("double")).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def scaler_of(row: Row, features: Sequence[str]) -> Scaler:
+    """The :class:`Scaler` in a row of :func:`moments`."""
     means = tuple(row[f"m{i}"] for i in range(len(features)))
     sds = tuple(row[f"s{i}"] for i in range(len(features)))
     return Scaler(tuple(features), means, sds, int(row["n"]))
 
 
+def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
+    """Fit a :class:`Scaler` with one aggregate pass; only 2 x len(features) numbers reach the driver."""
+    return scaler_of(df.agg(*moments(features)).first(), features)
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features", keep: Sequence[str] = ()) -> DataFrame:
     """Pack features into one ``array<double>`` column in the given order."""
     return df.select(*keep, feature_array(features).alias(out))
