@@ -11,22 +11,28 @@ from glucoframe.operators.sizing import materialize
 PAIR = ["run_a", "run_b"]
 
 
+def run_pairs(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Pairs of runs that share a ``key``: structs a and b of run_id and ``columns``, a.run_id < b.run_id.
+
+    ``rows`` holds each run and key once. Runs are paired within each key, whose rows are as few as
+    the runs, so no table is joined with itself.
+    """
+    runs = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("run_id", *columns))).alias("runs"))
+    later = F.transform("runs", lambda a, i: F.transform(
+        F.slice("runs", i + 2, F.size("runs")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    return runs.select(F.explode(F.flatten(later)).alias("pair")).select("pair.*")
+
+
 def shared_scores(scored: DataFrame, key: str) -> DataFrame:
     """How many rows two runs share, by label and both scores: run_a, run_b, label, score_a, score_b, n.
 
     ``scored`` holds run_id, the row's ``key``, label (0 or 1) and raw_score. A key that one run scored
-    several times is left out of it. Runs are paired within each key, whose rows are as few as the
-    runs, so no table is joined with itself.
+    several times is left out of it.
     """
     once = scored.groupBy("run_id", key).agg(F.count("*").alias("n"), F.max("label").alias("label"), F.max("raw_score").alias("score"))
-    runs = once.where("n = 1").groupBy(key).agg(F.sort_array(F.collect_list(F.struct("run_id", "label", "score"))).alias("runs"))
-
-    def later_runs(a: Column, place: Column) -> Column:
-        same_label = F.filter(F.slice("runs", place + 2, F.size("runs")), lambda b: b["label"] == a["label"])
-        return F.transform(same_label, lambda b: F.struct(
-            a["run_id"].alias("run_a"), b["run_id"].alias("run_b"), a["label"].alias("label"), a["score"].alias("score_a"), b["score"].alias("score_b")))
-    pairs = runs.select(F.explode(F.flatten(F.transform("runs", later_runs))).alias("p")).select("p.*")
-    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
+    pairs = run_pairs(once.where("n = 1"), key, "label", "score").where("a.label = b.label")
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"), "a.label",
+                         F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b")).agg(F.count("*").alias("n"))
 
 
 def auc_differences(scored: DataFrame, key: str, critical: float = 1.96) -> DataFrame:

@@ -208,40 +208,13 @@ def _run_respondent(scored: DataFrame) -> DataFrame:
                  F.min("probability").alias("qmin"), F.max("probability").alias("qmax")))
 
 
-# Upper bound on model runs compared pairwise; pairs are evaluated as columns of one aggregate.
-MAX_RUNS_COMPARED = 64
-
-
 def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of runs, shared respondents, how many they classify differently, and how
-    many both misclassify.
-
-    Runs are pivoted into columns (one row per respondent), so every pair is compared in one
-    aggregate pass instead of by joining each respondent's rows with each other.
-    """
-    scored = scored_rows(spark, tables_dir)
-    per = _run_respondent(scored).where(F.col("pmin") == F.col("pmax"))
-    runs = sorted(r.run_id for r in per.select("run_id").distinct().limit(MAX_RUNS_COMPARED + 1).collect())
-    if len(runs) > MAX_RUNS_COMPARED:
-        raise ValueError(f"more than {MAX_RUNS_COMPARED} runs to compare pairwise")
-    wide = (per.groupBy("respondent_id").pivot("run_id", runs)
-            .agg(F.first("pmin").alias("p"), F.first("wrong").alias("w")))
-    pairs = [(a, b) for i, a in enumerate(runs) for b in runs[i + 1:]]
-    if not pairs:
-        return spark.createDataFrame([], "run_a string, run_b string, shared long, disagree long, both_wrong long")
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        pa, pb, wa, wb = (F.col(f"`{a}_p`"), F.col(f"`{b}_p`"), F.col(f"`{a}_w`"), F.col(f"`{b}_w`"))
-        both = pa.isNotNull() & pb.isNotNull()
-        aggs += [F.count_if(both).alias(f"s{i}"), F.count_if(both & (pa != pb)).alias(f"d{i}"),
-                 F.count_if(both & (wa == 1) & (wb == 1)).alias(f"w{i}")]
-    totals = wide.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("run_a"), F.lit(b).alias("run_b"),
-                              F.col(f"s{i}").cast("long").alias("shared"),
-                              F.col(f"d{i}").cast("long").alias("disagree"),
-                              F.col(f"w{i}").cast("long").alias("both_wrong"))
-                     for i, (a, b) in enumerate(pairs)])
-    return totals.select(F.explode(rows).alias("r")).select("r.*").where(F.col("shared") > 0)
+    many both misclassify."""
+    per = _run_respondent(scored_rows(spark, tables_dir)).where(F.col("pmin") == F.col("pmax"))
+    return paired.run_pairs(per, KEY, "pmin", "wrong").groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.count("*").alias("shared"), F.count_if(F.col("a.pmin") != F.col("b.pmin")).alias("disagree"),
+        F.count_if((F.col("a.wrong") == 1) & (F.col("b.wrong") == 1)).alias("both_wrong"))
 
 
 def node_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

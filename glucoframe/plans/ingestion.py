@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +13,7 @@ from glucoframe.functions.columns import SURVEY_COLUMNS
 from glucoframe.operators.current import latest_revision
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources import store
-from glucoframe.sources.tables import job_root, read_table, table_path
+from glucoframe.sources.tables import job_root, read_stored, read_table, table_path
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,35 +68,26 @@ def parse_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_survey_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the exports, append the typed rows to the survey table and quarantine the rest.
+    """Parse the exports, append the typed rows to the survey table and quarantine the malformed lines.
 
-    Each run is one batch, named by a snapshot of the source files; the survey and quarantine
-    tables are partitioned by batch and written with dynamic overwrite, so new batches append
-    and a rerun of the same batch replaces itself instead of duplicating rows. Returns the rows
-    of this batch.
+    A run stores only lines that earlier runs haven't stored. Its rows form a batch named by a
+    snapshot of the source files, and a rerun of the same batch replaces itself; so every line is stored
+    once, whatever stops a run and however many files arrive later. Returns all stored rows.
     """
     root = job_root(spark, tables_dir, out_dir)
     batch = store.digest({"snapshot": store.source_snapshot(spark, table_path(tables_dir, "survey_csv_lines"))})[:16]
-    classified = _classified(spark, tables_dir)
-    staged = classified.where(F.col("kind").isin(cl.DATA, cl.FIELD_COUNT, cl.BAD_VALUE))
-    staged = staged.select(
-        "file_name", "line_no", "kind", "line",
-        *[F.when(F.col("kind") == cl.DATA,
-                 F.when(cl.is_missing_token(cl.field_of(i)), F.lit(None).cast("double"))
-                 .otherwise(cl.field_of(i).try_cast("double"))).alias(c)
-          for i, c in enumerate(SURVEY_COLUMNS)])
-    staged = staged.withColumn("ingest_batch", F.lit(batch))
-    writer = dict(mode="overwrite", partitionBy="ingest_batch")
-    (staged.where(F.col("kind") == cl.DATA).select("ingest_batch", "file_name", "line_no", *SURVEY_COLUMNS)
-     .write.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/survey_from_csv", **writer))
-    (staged.where(F.col("kind") != cl.DATA)
-     .select("ingest_batch", "file_name", "line_no", F.col("kind").alias("reason"), "line")
-     .write.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/survey_csv_quarantine", **writer))
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-                           *[T.StructField(c, T.DoubleType()) for c in SURVEY_COLUMNS],
-                           T.StructField("ingest_batch", T.StringType())])
-    ingested = spark.read.schema(schema).parquet(f"{root}/survey_from_csv").where(F.col("ingest_batch") == batch)
-    return ingested.select("file_name", "line_no", *SURVEY_COLUMNS)
+    paths = {kind: f"{root}/{name}" for kind, name in (("data", "survey_from_csv"), ("malformed", "survey_csv_quarantine"))}
+    line, batch_of = ["file_name", "line_no"], T.StructField("ingest_batch", T.StringType())
+    keys = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), batch_of])
+    known = reduce(DataFrame.unionAll, [read_stored(spark, path, keys) for path in paths.values()])
+    new = _classified(spark, tables_dir).where(F.col("kind").isin(cl.DATA, cl.FIELD_COUNT, cl.BAD_VALUE)).join(
+        known.where(F.col("ingest_batch") != batch).select(*line), line, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    for kind, rows in (("data", cl.typed_rows(new)), ("malformed", cl.quarantined_lines(new))):
+        (rows.withColumn("ingest_batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_batch").parquet(paths[kind]))
+    new.unpersist()
+    columns = T.StructType([*keys.fields[:2], *[T.StructField(c, T.DoubleType()) for c in SURVEY_COLUMNS], batch_of])
+    return read_stored(spark, paths["data"], columns).select(*line, *SURVEY_COLUMNS)
 
 
 def current_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glucoframe.sources.tables import SCHEMAS
+from glucoframe.sources.tables import SCHEMAS, read_stored
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None,
@@ -39,13 +38,7 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_epoch` (empty with ``schema`` when nothing was written)."""
-    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # the folder does not exist before the first micro-batch
-            raise
-        return spark.createDataFrame([], full)
+    return read_stored(spark, path, T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
 
 
 def drain(stream: DataFrame, checkpoint: str, output_mode: str = "append",
@@ -67,59 +60,10 @@ def drain(stream: DataFrame, checkpoint: str, output_mode: str = "append",
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-class ChangeLog:
-    """An epoch-keyed change log with periodic compaction into a base snapshot.
-
-    Micro-batches append the rows they changed under their epoch (idempotent on replay). Every
-    ``compact_every`` epochs the log is folded into a new base snapshot -- the latest row per key
-    of the previous base and the newer epochs -- and a pointer records the last folded epoch.
-    Readers take the latest row per key of the base and the epochs after it, so a read costs the
-    size of the table plus recent changes, not the whole history.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                 order: list[str], compact_every: int = 20):
-        self.spark, self.root, self.schema = spark, root, schema
-        self.keys, self.order, self.compact_every = keys, order, compact_every
-
-    def _pointer(self) -> int:
-        from glucoframe.sources import store
-
-        rec = store.stored_settings(self.spark, f"{self.root}/base")
-        return int(rec["epoch"]) if rec else -1
-
-    def append(self, batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{self.root}/changes", epoch_id)
-        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
-            self.compact(epoch_id)
-
-    def compact(self, upto_epoch: int) -> None:
-        from glucoframe.sources import store
-
-        if self._pointer() >= upto_epoch:
-            return  # a replayed micro-batch whose epoch is already folded
-        folded = self._latest(self._rows(upto_epoch))
-        (folded.withColumn("epoch", F.lit(int(upto_epoch)).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.root}/base/e{upto_epoch}"))
-        store.mark_complete(self.spark, f"{self.root}/base", {"epoch": upto_epoch})
-
-    def _rows(self, upto_epoch: int | None = None) -> DataFrame:
-        base_epoch = self._pointer()
-        changes = read_epochs(self.spark, f"{self.root}/changes", self.schema).where(F.col("epoch") > base_epoch)
-        if upto_epoch is not None:
-            changes = changes.where(F.col("epoch") <= upto_epoch)
-        if base_epoch < 0:
-            return changes
-        full = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
-        base = self.spark.read.schema(full).parquet(f"{self.root}/base/e{base_epoch}")
-        return base.unionByName(changes)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        others = [c for c in rows.columns if c not in self.keys and c != "epoch"]
-        ranking = F.struct(*[F.col(c) for c in self.order], F.col("epoch"))
-        packed = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others, "epoch"), ranking).alias("_r"))
-        return packed.select(*self.keys, *[F.col(f"_r.`{c}`").alias(c) for c in others])
-
-    def read(self) -> DataFrame:
-        """The latest row per key (ranked by ``order`` then epoch)."""
-        return self._latest(self._rows())
+def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], order: str | None = None) -> DataFrame:
+    """The latest row per key of what :func:`write_epoch` wrote: the highest ``order``, then the last epoch."""
+    rows = read_epochs(spark, path, schema)
+    others = [c for c in schema.fieldNames() if c not in keys]
+    ranking = F.struct(*([order] if order else []), "epoch")
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), ranking).alias("_row")).select(
+        *keys, *[F.col(f"_row.`{c}`").alias(c) for c in others])

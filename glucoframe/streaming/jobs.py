@@ -5,8 +5,8 @@ job folder, and writes through an idempotent sink, so it can be stopped and rest
 point without losing or repeating input. Calling a job runs it until the input available now is
 drained and returns the resulting table.
 
-State grows with the number of distinct keys (respondents, score ids) kept for dedupe and upsert;
-on large inputs, run these jobs with the RocksDB state store provider.
+State grows with the number of distinct keys (respondents, score ids) kept for dedupe; on large
+inputs, run these jobs with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ from pyspark.sql import types as T
 from glucoframe.functions.columns import utc_date
 from glucoframe.functions.columns import KEY, LABEL, SURVEY_COLUMNS
 from glucoframe.operators import evaluate as ev
+from glucoframe.operators import models as mdl
+from glucoframe.operators.current import latest_revision, valid_condition
+from glucoframe.plans.preparation import stored_scaler
+from glucoframe.plans.training import Splits, fitted_model, run_settings
 from glucoframe.sources import csv_lines as cl
 from glucoframe.sources.tables import SCHEMAS, job_root
-from glucoframe.streaming.common import ChangeLog, drain, read_epochs, table_stream, write_epoch
+from glucoframe.streaming.common import drain, latest_rows, read_epochs, table_stream, write_epoch
 
 D = T.DoubleType()
 
@@ -65,29 +69,19 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str, out_dir: str |
 # --- upsert of current rows ----------------------------------------------------------------
 
 
-def _current_changes(stream: DataFrame) -> DataFrame:
-    """Streaming max-by-revision per respondent; in update mode each micro-batch emits the
-    current row of every respondent it touched."""
-    others = [c for c in stream.columns if c != KEY]
-    return (stream.groupBy(KEY).agg(F.max_by(F.struct(*others), "revision").alias("_row"))
-            .select(KEY, *[F.col(f"_row.`{c}`").alias(c) for c in others]))
-
-
 def stream_upsert_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the current-row table (highest revision per respondent) from the submission stream.
 
-    Each micro-batch appends the touched respondents' current rows to a change log under its
-    epoch (replayed epochs overwrite themselves); the table is the latest row per respondent of
-    the log, which is folded into a base snapshot every ``compact_every`` epochs. Late rows are
-    applied; nothing is dropped for lateness.
+    Each micro-batch writes the highest revision of each respondent it brings under its epoch
+    (a replayed epoch overwrites itself), and the table is the highest revision of all epochs. So
+    the stream keeps no state, and no row is too late.
     """
     root = _root(spark, tables_dir, out_dir, "upsert_responses")
     stream = table_stream(spark, tables_dir, "survey_responses", max_files_per_trigger=max_files_per_trigger)
-    changes = _current_changes(stream)
-    log = ChangeLog(spark, root, SCHEMAS["survey_responses"], [KEY], ["revision"], compact_every)
-    drain(changes, f"{root}/checkpoint", "update", log.append)
-    return log.read().select(*SCHEMAS["survey_responses"].fieldNames())
+    drain(stream, f"{root}/checkpoint", batch=lambda batch, epoch_id: write_epoch(latest_revision(batch), f"{root}/rows", epoch_id))
+    current = latest_rows(spark, f"{root}/rows", SCHEMAS["survey_responses"], [KEY], "revision")
+    return current.select(*SCHEMAS["survey_responses"].fieldNames())
 
 
 # --- scoring of current rows ---------------------------------------------------------------
@@ -99,14 +93,10 @@ def stream_score_responses(spark: SparkSession, tables_dir: str, out_dir: str |
     """Score each respondent's current answers with a fitted model as submissions stream in.
 
     The model and its scaling come from the stored modelling dataset and model store (fitted
-    once when absent). Each micro-batch scores the current rows it touched and appends them to a
-    change log keyed by respondent; a respondent whose current row is invalid gets no score
-    (and loses an earlier one). The result is the latest scored row per respondent.
+    once when absent). Each micro-batch scores the highest revision of each respondent it brings; the
+    result is the highest revision of all batches. A respondent whose current row is invalid gets no
+    score (and loses an earlier one).
     """
-    from glucoframe.operators import models as mdl
-    from glucoframe.plans.preparation import stored_scaler
-    from glucoframe.plans.training import Splits, fitted_model, run_settings
-
     root = _root(spark, tables_dir, out_dir, f"score_responses_{algorithm}")
     splits = Splits(spark, tables_dir, out_dir)
     try:
@@ -116,25 +106,22 @@ def stream_score_responses(spark: SparkSession, tables_dir: str, out_dir: str |
     scaler = stored_scaler(spark, splits.root)
     feats = list(scaler.features)
     stream = table_stream(spark, tables_dir, "survey_responses", max_files_per_trigger=max_files_per_trigger)
-    changes = _current_changes(stream.select(KEY, "revision", LABEL, *feats))
     out_schema = T.StructType([T.StructField(KEY, T.LongType()), T.StructField("revision", T.IntegerType()),
                                T.StructField("valid", T.BooleanType()), T.StructField("probability", D),
                                T.StructField("prediction", D)])
 
     def score_batch(batch: DataFrame, epoch_id: int) -> None:
-        from glucoframe.operators.current import valid_condition
-
-        checked = batch.withColumn("valid", valid_condition(feats, LABEL))
+        checked = latest_revision(batch).withColumn("valid", valid_condition(feats, LABEL)).persist()
         valid = checked.where("valid").select(KEY, "revision", "valid", scaler.scaled_array().alias("features"))
-        scored = mdl.score(model, valid, keep=("revision", "valid")).select(
-            KEY, "revision", "valid", "probability", "prediction")
+        scored = mdl.score(model, valid, keep=("revision", "valid")).select(*out_schema.fieldNames())
         dropped = checked.where(~F.col("valid")).select(
             KEY, "revision", "valid", F.lit(None).cast(D).alias("probability"), F.lit(None).cast(D).alias("prediction"))
-        log.append(scored.unionByName(dropped), epoch_id)
+        write_epoch(scored.unionByName(dropped), f"{root}/rows", epoch_id)
+        checked.unpersist()
 
-    log = ChangeLog(spark, root, out_schema, [KEY], ["revision"])
-    drain(changes, f"{root}/checkpoint", "update", score_batch)
-    return log.read().where("valid").select(KEY, "revision", "probability", "prediction")
+    drain(stream.select(KEY, "revision", LABEL, *feats), f"{root}/checkpoint", batch=score_batch)
+    current = latest_rows(spark, f"{root}/rows", out_schema, [KEY], "revision")
+    return current.where("valid").select(KEY, "revision", "probability", "prediction")
 
 
 # --- confusion counts per day --------------------------------------------------------------
@@ -150,9 +137,8 @@ def stream_daily_confusion(spark: SparkSession, tables_dir: str, out_dir: str |
     counts = ev.confusion_counts(distinct.withColumn("day", utc_date("scored_at")), ["run_id", "day"])
 
     # Each update carries the group's full running counts, so the last epoch of a group wins.
-    log = ChangeLog(spark, root, counts.schema, ["run_id", "day"], [])
-    drain(counts, f"{root}/checkpoint", "update", log.append)
-    return log.read().select("run_id", "day", "tp", "tn", "fp", "fn")
+    drain(counts, f"{root}/checkpoint", "update", lambda batch, epoch_id: write_epoch(batch, f"{root}/counts", epoch_id))
+    return latest_rows(spark, f"{root}/counts", counts.schema, ["run_id", "day"]).select("run_id", "day", "tp", "tn", "fp", "fn")
 
 
 # --- weekly submissions with a watermark ---------------------------------------------------
@@ -174,9 +160,8 @@ def stream_late_submission_windows(spark: SparkSession, tables_dir: str, out_dir
               .agg(F.count("*").cast("long").alias("submissions"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "submissions"))
 
-    log = ChangeLog(spark, root, weekly.schema, ["window_start", "window_end"], [])
-    drain(weekly, f"{root}/checkpoint", "update", log.append)
-    return log.read().select("window_start", "window_end", "submissions")
+    drain(weekly, f"{root}/checkpoint", "update", lambda batch, epoch_id: write_epoch(batch, f"{root}/counts", epoch_id))
+    return latest_rows(spark, f"{root}/counts", weekly.schema, ["window_start", "window_end"]).select("window_start", "window_end", "submissions")
 
 
 # --- CSV line ingestion --------------------------------------------------------------------
@@ -193,60 +178,53 @@ _CLASSIFIED_SCHEMA = T.StructType([*_LINE_SCHEMA.fields, T.StructField("kind", T
                                    *[T.StructField(c, D) for c in SURVEY_COLUMNS]])
 
 
-def _headers_upto(spark: SparkSession, root: str, epoch_id: int, inclusive: bool) -> DataFrame:
-    """Each file's header as known after (or before) an epoch: its lowest non-blank line."""
-    known = read_epochs(spark, f"{root}/headers", _HEADER_SCHEMA)
-    known = known.where(F.col("epoch") <= epoch_id) if inclusive else known.where(F.col("epoch") < epoch_id)
-    fields = [c for c in _HEADER_SCHEMA.fieldNames() if c != "file_name"]
-    return (known.groupBy("file_name").agg(F.min_by(F.struct(*fields), "header_no").alias("h"))
-            .select("file_name", "h.*"))
-
-
-def stream_ingest_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
-    """Streaming ingestion of CSV export lines into typed survey rows, with a quarantine.
+def _drained_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """Every CSV line that has arrived, with its kind and typed values.
 
     A file's lines may arrive over several micro-batches and in any order. Each micro-batch
     lands its raw lines (epoch-keyed), records the lowest non-blank line of each file it saw as
     that file's header candidate, and classifies its lines against the headers known so far.
     When a batch brings a file an earlier header line, the file's previously landed lines are
-    classified again. Classifications go to a change log keyed by (file, line), compacted
-    periodically; once drained, the data lines equal the batch ingestion and the malformed lines
-    its quarantine.
+    classified again. The last epoch of a line holds its valid classification.
     """
     root = _root(spark, tables_dir, out_dir, "ingest_csv_lines")
     stream = table_stream(spark, tables_dir, "survey_csv_lines", max_files_per_trigger=max_files_per_trigger)
-    log = ChangeLog(spark, f"{root}/classified", _CLASSIFIED_SCHEMA, ["file_name", "line_no"], [], compact_every)
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line").persist()
         write_epoch(lines, f"{root}/raw_lines", epoch_id)
         write_epoch(cl.file_headers(lines), f"{root}/headers", epoch_id)
-        now = _headers_upto(spark, root, epoch_id, inclusive=True)
-        before = _headers_upto(spark, root, epoch_id, inclusive=False)
-        moved = (now.alias("n").join(before.alias("b"), "file_name")
-                 .where(F.col("n.header_no") < F.col("b.header_no")).select("file_name"))
+        fields = [c for c in _HEADER_SCHEMA.fieldNames() if c != "file_name"]
+        headers = (read_epochs(spark, f"{root}/headers", _HEADER_SCHEMA).where(F.col("epoch") <= epoch_id).groupBy("file_name")
+                   .agg(F.min_by(F.struct(*fields), "header_no").alias("h"),
+                        F.min(F.when(F.col("epoch") < epoch_id, F.col("header_no"))).alias("before"))
+                   .select("file_name", "h.*", "before").persist())
+        moved = headers.where("header_no < before").select("file_name")
         earlier = (read_epochs(spark, f"{root}/raw_lines", _LINE_SCHEMA).where(F.col("epoch") < epoch_id)
                    .join(moved, "file_name", "left_semi").drop("epoch"))
-        classified = cl.classify_lines(lines.unionByName(earlier), headers=now)
-        typed = classified.select(
+        classified = cl.classify_lines(lines.unionByName(earlier), headers=headers.drop("before"))
+        write_epoch(classified.select(
             "file_name", "line_no", "line", "kind",
-            *[F.when(F.col("kind") == cl.DATA, cl.typed_value(i)).alias(c) for i, c in enumerate(SURVEY_COLUMNS)])
-        log.append(typed, epoch_id)
+            *[F.when(F.col("kind") == cl.DATA, cl.typed_value(i)).alias(c) for i, c in enumerate(SURVEY_COLUMNS)]),
+            f"{root}/classified", epoch_id)
+        headers.unpersist()
         lines.unpersist()
 
-    drain(stream, f"{root}/checkpoint", "append", ingest)
-    final = log.read()
-    return final.where(F.col("kind") == cl.DATA).select("file_name", "line_no", *SURVEY_COLUMNS)
+    drain(stream, f"{root}/checkpoint", batch=ingest)
+    return latest_rows(spark, f"{root}/classified", _CLASSIFIED_SCHEMA, ["file_name", "line_no"])
 
 
-def stream_csv_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The malformed lines found by :func:`stream_ingest_csv_lines`, with the reason."""
-    root = _root(spark, tables_dir, out_dir, "ingest_csv_lines")
-    log = ChangeLog(spark, f"{root}/classified", _CLASSIFIED_SCHEMA, ["file_name", "line_no"], [])
-    final = log.read()
-    return (final.where(F.col("kind").isin(cl.FIELD_COUNT, cl.BAD_VALUE))
-            .select("file_name", "line_no", F.col("kind").alias("reason"), "line"))
+def stream_ingest_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming ingestion of CSV export lines into typed survey rows; once drained, they equal the batch ingestion."""
+    lines = _drained_csv_lines(spark, tables_dir, out_dir, max_files_per_trigger)
+    return lines.where(F.col("kind") == cl.DATA).select("file_name", "line_no", *SURVEY_COLUMNS)
+
+
+def stream_csv_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The malformed lines of the same stream as :func:`stream_ingest_csv_lines`, with the reason."""
+    return cl.quarantined_lines(_drained_csv_lines(spark, tables_dir, out_dir, max_files_per_trigger))
 
 
 # --- Equivalent SQL (DuckDB): what each drained stream must equal --------------------------

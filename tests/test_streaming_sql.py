@@ -14,6 +14,7 @@ CASES = [
     (sj.stream_upsert_responses, sj.STREAM_UPSERT_RESPONSES_SQL),
     (sj.stream_daily_confusion, sj.STREAM_DAILY_CONFUSION_SQL),
     (sj.stream_ingest_csv_lines, ing.INGEST_SURVEY_CSV_SQL),
+    (sj.stream_csv_quarantine, ing.CSV_QUARANTINE_LINES_SQL),
 ]
 
 

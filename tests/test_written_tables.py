@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from glucoframe.plans import ingestion as ing
 from glucoframe.plans import quality as qa
-from glucoframe.sources.tables import SURVEY_RESPONSES
+from glucoframe.sources.tables import SURVEY_RESPONSES, read_table
 from oracle import rows_of_spark
 
 
@@ -28,3 +28,17 @@ def test_csv_ingest_stores_rows_and_quarantine_once_per_batch(spark, odd_dir, sc
     quarantine = spark.read.parquet(f"{scratch}/survey_csv_quarantine").drop("ingest_batch")
     assert rows_of_spark(quarantine.select("file_name", "line_no", "reason", "line")) == \
         rows_of_spark(ing.csv_quarantine_lines(spark, odd_dir))
+
+
+def test_csv_ingest_stores_each_line_once_when_files_arrive_later(spark, odd_dir, scratch):
+    lines = read_table(spark, odd_dir, "survey_csv_lines")
+    late = F.xxhash64("file_name") % 3 == 0
+    source, table = f"{scratch}/source", f"{scratch}/source/survey_csv_lines.parquet"
+    lines.where(~late).write.parquet(table)
+    before = ing.ingest_survey_csv(spark, source, out_dir=scratch).count()
+    lines.where(late).write.mode("append").parquet(table)
+    for _ in range(2):
+        found = rows_of_spark(ing.ingest_survey_csv(spark, source, out_dir=scratch))
+        assert len(found) > before and found == rows_of_spark(ing.parse_survey_csv(spark, odd_dir))
+    quarantine = spark.read.parquet(f"{scratch}/survey_csv_quarantine").select("file_name", "line_no", "reason", "line")
+    assert rows_of_spark(quarantine) == rows_of_spark(ing.csv_quarantine_lines(spark, odd_dir))
