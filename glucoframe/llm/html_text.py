@@ -26,11 +26,14 @@ BLOCK = set("address article aside blockquote body caption center dd details dia
             "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 NEVER_TEXT = set("script style noscript template head title iframe object svg canvas audio video select textarea button form".split())
 ASIDE = set("nav footer aside dialog".split())
-# Words in class, id or role that mark a container as something other than the article.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE)
+# A class, id or role marks a container as something other than the article if it ends in one of the
+# first words, as in "cookie-notice". Parts of a page may follow, as in "share-buttons", but no other
+# words: "share-price" is about something else.
+MARKS = (r"ads? advert\w* banner breadcrumbs? comments? consent cookies? disqus footer header masthead menu modal nav navbar navigation "
+         r"newsletter notice popup promo\w* related replies search share sharing sidebar social sponsor\w* subscribe toolbar widget").split()
+PARTS = ("area articles bar block body bottom box btn button buttons col column container content form group icons inner items left links list "
+         "main menu outer panel posts right section signup slot stories text thread title top unit wrap wrapper").split()
+MARKED = re.compile(rf"(?:^|[\s_-])(?:{'|'.join(MARKS)})(?:[_-]+(?:{'|'.join(MARKS + PARTS)}|\d+))*(?:$|\s)", re.IGNORECASE)
 
 
 class PageLines(HTMLParser):
@@ -40,13 +43,14 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, str | None]] = []
         self.open: list[tuple[str, bool, int]] = []  # tag, text doesn't count, article's number
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, bool]] = []  # text, whether it doesn't count
         self.own = self.tags = self.links = self.articles = self.run = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        aside, article = self.open[-1][1:] if self.open else (False, 0)
+        # An advert or a button may stand in the middle of a line that counts.
+        text = " ".join("".join(part for part, skipped in self.parts if aside or not skipped).split())
         if text:
-            aside, article = self.open[-1][1:] if self.open else (False, 0)
             aside = aside or not article and not self.own
             self.run += aside  # what follows belongs to another stretch
             region = None if aside else f"article {article}" if article else f"stretch {self.run}"
@@ -69,7 +73,8 @@ class PageLines(HTMLParser):
             self.end_line()
             self.close_to("p")
         if tag in VOID:
-            self.parts.append(" ")
+            if tag != "wbr":  # a place where a word may be broken
+                self.parts.append((" ", False))
             return
         aside, article = self.open[-1][1:] if self.open else (False, 0)
         if tag in ("article", "main") and not article:
@@ -88,12 +93,15 @@ class PageLines(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] in NEVER_TEXT:
-            return
-        self.parts.append(data)
-        if not self.links:
+        skipped = bool(self.open) and self.open[-1][1]
+        self.parts.append((data, skipped))
+        if not self.links and not skipped:
             self.own += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section like ``<![if IE]>`` as browsers do; the inherited method stops at unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
 
 def main_text(html: str | None, sigma: float = 1.0, strength: float = 0.5) -> str:
     """The article of one page, blocks joined by a newline; empty if there is none.

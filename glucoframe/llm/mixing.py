@@ -120,11 +120,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def repeat_by_mix(documents: DataFrame) -> DataFrame:
     """Documents as often as the mix begins them, all columns unchanged. Rows without an id stay once."""
-    uses = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("uses").alias("mixed_uses")).hint("merge")
-    columns = [documents[c] for c in documents.columns]
-    rows = documents.join(uses, documents["doc_id"] == uses["mixed_id"], "left")
-    times = F.coalesce(F.col("mixed_uses"), F.lit(1)).cast("int")
-    return rows.select(F.struct(*columns).alias("row"), F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    uses = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("uses").alias("times")).hint("merge")
+    rows = documents.select(F.col("doc_id").alias("own_id"), F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
+    rows = rows.join(uses, F.col("own_id") == F.col("mixed_id"), "left")
+    times = F.coalesce("times", F.lit(1)).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

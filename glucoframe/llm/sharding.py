@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucoframe.llm.common import read, store
@@ -19,6 +19,8 @@ from glucoframe.llm.common import read, store
 HASH_BITS = 64
 # Bits by which the directory looks ahead at once, so that few passes over the hashes are needed.
 AHEAD = 5
+# Copies of one document that one task deals into shards, when they are too many for a single one.
+TASK_COPIES = 100_000
 
 
 def prefix(hashed: Column, bits: int | Column, of: int = HASH_BITS) -> Column:
@@ -35,8 +37,8 @@ def document_hash(documents: DataFrame) -> Column:
 
 def build_directory(hashes: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
     """Directory levels for rows of (hash, n_bytes): pairs of a number of leading bits and a table
-    (leaf, shard_id, n_parts) by that many bits. Later levels hold the leaves that an earlier one
-    found too large. ``n_parts`` is above 1 only for copies of one document beyond the limit.
+    (leaf, shard_id, n_tasks) by that many bits. Later levels hold the leaves that an earlier one
+    found too large. ``n_tasks`` is 0 but for copies of one document that exceed the limit together.
     """
     total = hashes.agg(F.sum("n_bytes")).first()[0] or 0
     base, bits = 0, min(HASH_BITS, max(0, ceil(log2(max(1, total / max_bytes)))) + AHEAD)
@@ -56,9 +58,9 @@ def build_directory(hashes: DataFrame, max_bytes: int) -> list[tuple[int, DataFr
             F.min(F.when(fits, F.col("depth"))).alias("depth"), F.first("bytes").alias("bytes"), F.first("n").alias("n"))
         found = store(found.select(
             "leaf", F.concat_ws("-", "depth", F.hex(prefix(F.col("leaf"), F.col("depth"), of=bits))).alias("shard_id"),
-            F.when((F.col("bytes") > max_bytes) & (F.col("n") > 1), F.ceil(F.col("bytes") / max_bytes) + 1)
-             .otherwise(1).alias("n_parts"), F.col("depth").isNull().alias("open")))
-        levels.append((bits, found.where("not open").select("leaf", "shard_id", "n_parts")))
+            F.when((F.col("bytes") > max_bytes) & (F.col("n") > 1), F.ceil(F.col("n") / TASK_COPIES))
+             .otherwise(0).alias("n_tasks"), F.col("depth").isNull().alias("open")))
+        levels.append((bits, found.where("not open").select("leaf", "shard_id", "n_tasks")))
         too_large = found.where("open").select("leaf")
         if bits == HASH_BITS or too_large.isEmpty():
             return levels
@@ -72,21 +74,25 @@ def assign_shards(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
 
     Texts of one shard add up to at most ``max_bytes``, but for a document that is longer by
     itself and so gets its own shard. NULL and empty texts take 0 bytes. Repeated rows share a
-    shard while they fit one, and are spread evenly over several beyond. Input columns of the two
-    new names are replaced.
+    shard while they fit one, and fill several beyond. Input columns of the two new names are replaced.
     """
     documents = documents.drop("n_bytes", "shard_id")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     hashes = store(documents.select(document_hash(documents).alias("hash"), n_bytes.alias("n_bytes")))
-    columns = [documents[c] for c in documents.columns]
+    columns = [documents[f"`{c}`"] for c in documents.columns]
     rows = documents.select(F.struct(*columns).alias("row"), document_hash(documents).alias("hash"), n_bytes.alias("n_bytes"))
-    shard = F.lit(None).cast("string")
+    shard, n_tasks = F.lit(None).cast("string"), F.lit(None).cast("long")
     for k, (bits, level) in enumerate(build_directory(hashes, max_bytes)):
-        level = level.select(F.col("leaf").alias(f"leaf_{k}"), F.col("shard_id").alias(f"shard_{k}"), F.col("n_parts").alias(f"parts_{k}"))
+        level = level.select(F.col("leaf").alias(f"leaf_{k}"), F.col("shard_id").alias(f"shard_{k}"), F.col("n_tasks").alias(f"tasks_{k}"))
         rows = rows.join(level, prefix(F.col("hash"), bits) == F.col(f"leaf_{k}"), "left")
-        part = F.when(F.col(f"parts_{k}") > 1, F.concat(F.lit("."), F.pmod(F.monotonically_increasing_id(), F.col(f"parts_{k}"))))
-        shard = F.coalesce(shard, F.concat(F.col(f"shard_{k}"), F.coalesce(part, F.lit(""))))
-    return rows.select("row.*", "n_bytes", shard.alias("shard_id"))
+        shard, n_tasks = F.coalesce(shard, F.col(f"shard_{k}")), F.coalesce(n_tasks, F.col(f"tasks_{k}"))
+    rows = rows.select("row", "n_bytes", shard.alias("shard_id"), n_tasks.alias("n_tasks"))
+    # Copies that exceed the limit are counted off, as many to a shard as fit.
+    copies = rows.where("n_tasks > 0").withColumn("task", F.pmod(F.monotonically_increasing_id(), F.col("n_tasks")))
+    place = F.row_number().over(Window.partitionBy("shard_id", "task").orderBy("n_bytes")) - 1
+    fit = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("n_bytes")))
+    copies = copies.withColumn("shard_id", F.concat_ws(".", "shard_id", "task", F.floor(place / fit)))
+    return rows.where("n_tasks = 0").unionByName(copies.drop("task")).select("row.*", "n_bytes", "shard_id")
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = 64 << 20) -> None:

@@ -115,6 +115,24 @@ def test_shards_fit(spark, odd_documents):
     assert sharding.assign_shards(odd_documents).where("shard_id is null").count() == 0
 
 
+def test_interleaved_copies_fill_shards_to_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_COPIES", 20)
+    rows = [(i, str(i) * 500) for _ in range(50) for i in range(4)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 2_000).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(r["shard_id"], []).append(r["n_bytes"])
+    assert len(found) == len(rows) and max(map(sum, shards.values())) <= 2_000 and len(shards) < 4 * 17
+
+
+def test_columns_of_any_name_pass_through(spark):
+    rows = [(i, " ".join(words(i, 30)), f"s{i % 3}", i, i) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, `a.b` int, mixed_uses int")
+    for changed in (mixing.repeat_by_mix(documents), sharding.assign_shards(documents).drop("n_bytes", "shard_id")):
+        assert changed.columns == documents.columns
+        assert {tuple(r) for r in changed.collect()} <= set(rows)
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((600, 12)).round(3)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1_000 + i, vectors[0].tolist()) for i in range(30)]
@@ -139,6 +157,16 @@ def test_article_without_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("html,text", [
+    ("One <button><span>Share</span></button> two", "One two"), ('One <span class="ad">Buy</span> two', "One two"),
+    ("super<wbr>cali<br>x", "supercali x"), ("x <![foo bar]> y <![if IE]> z <![", "x y z"),
+    ('<div class="share-price">Price</div><div class="share-buttons">Share</div>', "Price"),
+    ('<div class="notice-board-history">Old</div><div class="cookie-notice">Accept</div>', "Old"),
+    ("<p>" + "word " * 100_000, "word " * 99_999 + "word")])
+def test_odd_markup_in_articles(html, text):
+    assert html_text.main_text(f"<article>{html}</article>") == text
+
+
 def test_toxic_sentences_are_located(spark):
     rows = [(i, ". ".join(" ".join(words(10 * i + k, 8)) + (" vile" if i % 4 == 0 and k == 2 else "") for k in range(5)), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", 0)], "doc_id long, text string, toxic int")
