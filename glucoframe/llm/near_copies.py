@@ -17,11 +17,10 @@ within a group of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +48,17 @@ BYTE_VALUES[list(b" \t\n\v\f\r")] = 0
 BYTE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 
 
-@lru_cache
+# Results of powers(), by its arguments; a plain dictionary travels to the executors with its function.
+POWERS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def powers(base: int, bits: int) -> np.ndarray:
     """The first 2 ** bits powers of ``base``, modulo 2 ** 64."""
-    factors = np.full(1 << bits, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+    if (base, bits) not in POWERS:
+        factors = np.full(1 << bits, base, np.uint64)
+        factors[0] = 1
+        POWERS[base, bits] = np.multiply.accumulate(factors)
+    return POWERS[base, bits]
 
 
 def word_hashes(text: str, byte_values: np.ndarray = BYTE_VALUES) -> np.ndarray:
@@ -93,7 +97,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def class_of(found: np.ndarray) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64))
+    return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def describe(documents: DataFrame) -> DataFrame:
@@ -109,7 +113,9 @@ def describe(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "class": [class_of(s) for s in sets], "point": points, "slot": None})
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"doc_id": None, "n": counts[slots], "class": None, "point": None, "slot": slots})
-    return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, n long, class long, point binary, slot long")
+    # Ids travel as text: pandas turns a column of numbers with NULLs into inexact doubles.
+    found = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(rows, "doc_id string, n long, class long, point binary, slot long")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def commonness(counts: pd.DataFrame) -> np.ndarray:
@@ -366,7 +372,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id, all columns unchanged."""
+    """One document of each group of near copies, the one with the smallest doc_id, all columns unchanged.
+
+    Rows that repeat a doc_id are one document and go or stay together. Rows without a doc_id stay.
+    """
     return without(documents, near_copies(documents).where("component_id <> doc_id").select("doc_id"))
 
 

@@ -147,12 +147,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
     columns = "vec_id long, vector array<double>, projected array<double>, leaf long"
     points = store(points.mapInPandas(place(True), columns))
     queries = store(queries.mapInPandas(place(False), columns).withColumnRenamed("vec_id", "query_id"))
-    parts = max(1, -(-queries.count() // TASK_QUERIES))
 
     def search(asked: DataFrame) -> DataFrame:
-        """Search the leaf that each row of ``asked`` names, a bounded number of queries to a task."""
-        asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
-        held = points.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        """Search the leaf that each row of ``asked`` names, a bounded number of queries to a task.
+
+        A leaf is copied only as often as its own queries need tasks.
+        """
+        asked = store(asked)
+        parts = asked.groupBy("leaf").agg(F.ceil(F.count("*") / TASK_QUERIES).alias("parts"))
+        asked = asked.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("query_id"), "parts")).drop("parts")
+        held = points.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
         return held.groupBy("leaf", "part").cogroup(asked.groupBy("leaf", "part")).applyInPandas(
             lambda p, q: search_leaf(p, q, k, longest, confidence), FOUND)
 

@@ -64,6 +64,8 @@ def test_near_copies_match_brute_force(spark, odd_documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {d: (len(sets[d]), root[d]) for d in sets}
     odd = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(odd_documents).collect()}
     assert (odd[2], odd[3], odd[4], odd[5]) == (1, 3, 4, 5)
+    big = spark.createDataFrame([((1 << 53) + 1, "a b c"), (None, "d e f")], "doc_id long, text string").coalesce(1)
+    assert {r["component_id"] for r in near_copies.near_copies(big).collect()} == {(1 << 53) + 1, None}
 
 
 def test_lines_within_one_word_go(spark):
@@ -73,6 +75,13 @@ def test_lines_within_one_word_go(spark):
     assert found == {1: f"{line}\nshort\n", 2: "b c d e f g h a", 3: None, 4: ""}
 
 
+def test_rows_without_an_id_keep_their_own_lines(spark):
+    rows = [(None, "a\nb"), (None, "c\na"), (7, "b\nd"), (7, "e\nf"), (8, "f\ng"), (8, "f\ng")]
+    found = [(r["doc_id"], r["text"]) for r in lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted("".join(t.split()) for i, t in found if i is None) in (["ab", "c"], ["b", "ca"])
+    assert sorted((t for i, t in found if i), key=str) == ["d", "e\nf", "g", "g"]
+
+
 def test_long_lines_within_a_tenth_of_their_words_go(spark):
     line = [f"w{i}" for i in range(30)]
     three = ["x", *line[:12], "y", *line[13:29]]  # one inserted, one replaced, one deleted
