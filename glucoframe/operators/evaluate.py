@@ -235,29 +235,25 @@ def auc_pr(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_s
 
 def auc_roc_binned(scored: DataFrame, group_cols: Sequence[str], score_col: str = "raw_score",
                    label_col: str = "label", num_bins: int = 1000, out: str = "auc_roc") -> DataFrame:
-    """ROC AUC with the curve down-sampled to about ``num_bins`` points per group.
+    """ROC AUC from a curve with few points per group, at most 1 / ``num_bins`` * 2 off.
 
-    Distinct scores are ranked from the highest down and every ``max(1, distinct // num_bins)``
-    neighbours are merged into one point, as MLlib's evaluator does by default; rows within a
-    merged point count as tied. The final trapezoid runs over at most about ``num_bins`` rows
-    per group.
+    Neighbouring scores share a point, as if tied, while they hold less than 2 / ``num_bins`` of the
+    positives and of the negatives; a score that holds as much alone has a point of its own. So a
+    group has about ``num_bins`` points, however its rows are spread over the scores.
     """
     scored, group_cols, extra = _grouped(scored, group_cols)
     summary = score_summary(scored, group_cols, score_col, label_col, pred_col=None)
-    counts = _ranked(summary).select(*group_cols, "score", "pos", "neg").withColumn("one", F.lit(1))
-    ranked = prefix_sums(counts, group_cols, "score", ["one"])
-    sizes = counts.groupBy(*group_cols).agg(F.count("*").alias("_d"))
-    j = _null_safe_join(ranked, sizes, group_cols)
-    grouping = F.greatest(F.floor(F.col("_d") / F.lit(num_bins)), F.lit(1))
-    rank_desc = F.col("_d") - F.lit(1) - F.col("one_below")
-    binned = (j.withColumn("_bin", F.floor(rank_desc / grouping).cast("long"))
-               .groupBy(*group_cols, "_bin")
-               .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    # Bins ascend with falling scores, so negatives scoring lower sit in later bins; each
-    # group holds at most about num_bins rows here.
-    after = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(1, Window.unboundedFollowing)
-    withlow = binned.withColumn("neg_below", F.coalesce(F.sum("neg").over(after), F.lit(0)))
-    parts = withlow.groupBy(*group_cols).agg(
+    totals = _ranked(summary).groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    cum = _null_safe_join(cumulative_counts(summary, group_cols), totals, group_cols)
+    steps = num_bins // 2
+
+    def share(count: str, total: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(count) * steps, F.col(total)), F.lit(0.0))
+    alone = (share("pos", "_p") >= 1) | (share("neg", "_n") >= 1)
+    binned = cum.groupBy(*group_cols, F.floor(share("pos_below", "_p")).alias("_bp"), F.floor(share("neg_below", "_n")).alias("_bn"),
+                         F.when(alone, F.col("score")).alias("_alone")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_below").alias("neg_below"))
+    parts = binned.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     res = _null_safe_join(summary.select(*group_cols).distinct(), parts, group_cols, "left")

@@ -6,10 +6,13 @@ label are ignored; the positive class is 1.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glucoframe.functions.columns import KEY, safe_ratio
+from glucoframe.functions.columns import KEY, safe_ratio, split_bucket, split_name
 from glucoframe.operators import evaluate as ev
 from glucoframe.operators import paired
 from glucoframe.operators.current import latest_revision
@@ -255,6 +258,26 @@ def auc_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paired.auc_differences(ranked.select("run_id", KEY, "label", "raw_score"), KEY)
 
 
+def recalibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct each run's probabilities to observed rates: learned on validation respondents, applied to test ones.
+
+    The correction is the isotonic regression of the label on the raw score, interpolated between
+    scores. Equal scores are averaged before the fit. One row per scored test respondent: score_id, run_id, respondent_id, probability
+    and calibrated_probability, NULL for a run without labelled validation rows.
+    """
+    score = F.col("raw_score")
+    rows = read_table(spark, tables_dir, "model_scores").where(score.isNotNull() & ~F.isnan(score) & (F.abs(score) < float("inf")))
+    rows = rows.dropDuplicates(["score_id"]).withColumn("split", split_name(split_bucket(KEY)))
+    learned = materialize(rows.where((F.col("split") == "validation") & F.col("label").isin(0.0, 1.0)).groupBy("run_id", "raw_score").agg(
+        F.avg("label").alias("rate"), F.count("*").cast("double").alias("n")))
+    runs = [r["run_id"] for r in learned.select("run_id").distinct().collect()]
+    tested = materialize(rows.where("split = 'test'").select("score_id", "run_id", KEY, "probability", "raw_score"))
+    fitted = IsotonicRegression(featuresCol="raw_score", labelCol="rate", weightCol="n", predictionCol="calibrated_probability")
+    parts = [fitted.fit(learned.where(F.col("run_id") == run)).transform(tested.where(F.col("run_id") == run)) for run in runs]
+    parts.append(tested.where(~F.col("run_id").isin(runs)).withColumn("calibrated_probability", F.lit(None).cast("double")))
+    return reduce(DataFrame.unionAll, parts).drop("raw_score")
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 SCORED_CTE = """scored AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL),

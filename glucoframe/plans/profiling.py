@@ -9,7 +9,7 @@ from glucoframe.functions.columns import KEY, LABEL, features_present, split_buc
 from glucoframe.operators import profile as pr
 from glucoframe.operators.sites import attach_site
 from glucoframe.plans import sqlparts as q
-from glucoframe.plans.common import codebook, current_rows, responses, valid_current
+from glucoframe.plans.common import codebook, current_rows, feature_names, responses, valid_current
 from glucoframe.sources.tables import read_table, table_path
 
 
@@ -164,6 +164,28 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select(KEY, F.col(LABEL).alias("label"), scaler.scaled_array().alias("features"))
 
 
+def split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each split have answers that the train split holds too, and what such repeats allow.
+
+    One row per split: row_count, seen_in_train (rows with the same 21 answers as another respondent
+    of the train split), conflicting (rows whose answers occur with both labels in the split) and
+    best_accuracy (what the best rule over the answers alone would reach on the split).
+    """
+    features = feature_names(spark, tables_dir)
+    rows = valid_current(spark, tables_dir, features=features).withColumn("split", split_name(split_bucket(KEY)))
+    counts = rows.groupBy(*features, "split").agg(F.count_if(F.col(LABEL) == 1).alias("ones"), F.count_if(F.col(LABEL) == 0).alias("zeros"))
+    # One row per distinct answers, with the counts of its few splits.
+    n = F.col("c.ones") + F.col("c.zeros")
+    answers = counts.groupBy(*features).agg(
+        F.collect_list(F.struct("split", "ones", "zeros")).alias("splits"),
+        F.sum(F.when(F.col("split") == "train", F.col("ones") + F.col("zeros")).otherwise(0)).alias("trained"))
+    seen = F.col("trained") > F.when(F.col("c.split") == "train", 1).otherwise(0)
+    return answers.select("trained", F.explode("splits").alias("c")).groupBy("c.split").agg(
+        F.sum(n).alias("row_count"), F.sum(F.when(seen, n).otherwise(0)).alias("seen_in_train"),
+        F.sum(F.when((F.col("c.ones") > 0) & (F.col("c.zeros") > 0), n).otherwise(0)).alias("conflicting"),
+        (F.sum(F.greatest("c.ones", "c.zeros")) / F.sum(n)).alias("best_accuracy"))
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------------------------
 
 TABLE_SHAPE_SQL = """SELECT (SELECT count(*) FROM survey_responses)::BIGINT AS row_count,
@@ -245,3 +267,13 @@ def _pairs_sql() -> str:
 
 
 FEATURE_CORRELATION_MATRIX_SQL = _pairs_sql()
+
+_ANSWERS = ", ".join(f"{f} + 0.0" for f in q.FEATURES)
+SPLIT_OVERLAP_SQL = f"""WITH {q.VALID},
+rows AS (SELECT {q.SPLIT} AS split, {LABEL} AS label, hash({_ANSWERS}) AS answers FROM valid),
+counts AS (SELECT split, answers, count(*) AS n, count(*) FILTER (label = 1) AS ones FROM rows GROUP BY ALL)
+SELECT c.split, sum(c.n)::BIGINT AS row_count,
+    sum(CASE WHEN coalesce(t.n, 0) > (c.split = 'train')::INT THEN c.n ELSE 0 END)::BIGINT AS seen_in_train,
+    sum(CASE WHEN c.ones BETWEEN 1 AND c.n - 1 THEN c.n ELSE 0 END)::BIGINT AS conflicting,
+    sum(greatest(c.ones, c.n - c.ones)) / sum(c.n) AS best_accuracy
+FROM counts c LEFT JOIN counts t ON t.split = 'train' AND t.answers = c.answers GROUP BY c.split"""

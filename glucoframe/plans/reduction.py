@@ -1,10 +1,14 @@
-"""Splits with fewer inputs: the features most related to the label, or principal components."""
+"""Splits with other inputs: the features most related to the label, principal components, or added products."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.ml.feature import PCA
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoframe.functions.columns import KEY, LABEL
@@ -63,3 +67,49 @@ def prepare_principal_components(spark: SparkSession, tables_dir: str, k: int =
     store.mark_complete(spark, root, {**settings, "scaler": scaler, "components": vectors.tolist(),
                                       "variance_shares": model.explainedVariance.toArray().tolist()})
     return store.read_data(spark, root).select(KEY, "split", "label", "components")
+
+
+def partial_correlations(rows: DataFrame, inputs: int, products: int) -> list[float | None]:
+    """Correlation of each product with the label, both without what the inputs explain of them.
+
+    ``rows`` holds ``all``, a vector of the inputs, the products and the label. One distributed pass
+    gives the correlations of all elements; the rest is algebra on a matrix of fixed size. NULL
+    where the inputs explain a product, or the label, down to a deviation of 0.00001.
+    """
+    deviation = rows.select(Summarizer.std(F.col("all"))).first()[0].toArray()
+    matrix = np.nan_to_num(Correlation.corr(rows, "all").first()[0].toArray())  # constant elements have no correlation
+    explained = matrix[inputs:, :inputs] @ np.linalg.pinv(matrix[:inputs, :inputs], hermitian=True) @ matrix[:inputs, inputs:]
+    left = matrix[inputs:, inputs:] - explained
+    spread = np.sqrt(np.maximum(np.diag(left), 0))
+    known = spread * deviation[inputs:] >= 1e-5
+    return [float(left[i, -1] / (spread[i] * spread[-1])) if known[i] and known[-1] else None for i in range(products)]
+
+
+def add_interactions(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Rank the products of two features by what they add about the label, and store the splits with the best ``k``.
+
+    Train rows alone are measured, see :func:`partial_correlations`. One row per pair of features: feature_a, feature_b,
+    partial_correlation, rank and selected. The stored splits hold the standardised features
+    followed by the selected products, best first.
+    """
+    rows = feature_pipeline(spark, tables_dir)
+    scaler = rows.schema["features"].metadata["scaler"]
+    names = scaler["features"]
+    pairs = list(combinations(range(len(names)), 2))
+    root = f"{job_root(spark, tables_dir, out_dir)}/interactions"
+    settings = split_settings(spark, tables_dir, names, WEIGHTS, SEED, "train")
+    store.mark_building(spark, root, settings)
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{root}/scaled")
+    rows = spark.read.parquet(f"{root}/scaled")
+
+    def products(of: list[tuple[int, int]]) -> Column:
+        return F.array(*[F.col("features")[a] * F.col("features")[b] for a, b in of]).cast("array<double>")
+    everything = array_to_vector(F.concat("features", products(pairs), F.array("label"))).alias("all")
+    found = partial_correlations(rows.where("split = 'train'").select(everything), len(names), len(pairs))
+    ranked = sorted(range(len(pairs)), key=lambda i: (found[i] is None, -abs(found[i] or 0)))
+    chosen = [i for i in ranked[:k] if found[i] is not None]
+    (rows.withColumn("features", F.concat("features", products([pairs[i] for i in chosen])))
+     .write.mode("overwrite").partitionBy("split").parquet(f"{root}/data"))
+    store.mark_complete(spark, root, {**settings, "scaler": scaler, "products": [[names[x] for x in pairs[i]] for i in chosen]})
+    return spark.createDataFrame([(names[pairs[i][0]], names[pairs[i][1]], found[i], rank, i in chosen) for rank, i in enumerate(ranked, 1)],
+                                 "feature_a string, feature_b string, partial_correlation double, rank int, selected boolean")

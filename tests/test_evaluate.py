@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from glucoframe.operators import evaluate as ev
 from glucoframe.operators.prefix import prefix_sums
@@ -85,6 +86,24 @@ def test_auc_matches_brute_force_random(spark):
     assert binned == pytest.approx(brute_auc(rows), abs=1e-12)
 
 
+def test_binned_auc_keeps_heavy_neighbours_apart(spark):
+    # Made-up scores: most rows lie on a few neighbouring scores among thousands of rare ones.
+    rnd = random.Random(5)
+    rows = [(int(rnd.random() < 0.2 + 0.1 * k), 0, 0.5 + k / 1e6) for k in range(6) for _ in range(3_000)]
+    rows += [(rnd.randint(0, 1), 0, rnd.random()) for _ in range(4_000)]
+    df = _frame(spark, rows)
+    exact = ev.auc_roc(df, ["run_id"]).first().auc_roc
+    for bins in (50, 1000):
+        assert ev.auc_roc_binned(df, ["run_id"], num_bins=bins).first().auc_roc == pytest.approx(exact, abs=2 / bins)
+
+
+def test_pr_area_equals_that_of_mllib(spark):
+    rnd = random.Random(6)
+    df = _frame(spark, [(int(rnd.random() < 0.3), 0, round(rnd.random(), 2)) for _ in range(900)])
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="raw_score", metricName="areaUnderPR", numBins=0).evaluate(df)
+    assert ev.auc_pr(df, ["run_id"]).first().auc_pr == pytest.approx(mllib)
+
+
 def test_roc_curve_monotone_and_auc_pr(spark):
     df = _frame(spark, TIES)
     pts = sorted(ev.roc_curve(df, ["run_id"]).collect(), key=lambda r: -r.threshold)

@@ -7,15 +7,16 @@ import pytest
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
-from glucoframe.functions.columns import FEATURES, KEY, feature_array
+from glucoframe.functions.columns import FEATURES, KEY, feature_array, split_bucket, split_name
 from glucoframe.operators import evaluate as ev
 from glucoframe.operators.association import chi_square, chi_square_tail
 from glucoframe.operators.models import to_vectors
 from glucoframe.operators.order import placed
 from glucoframe.plans import training as tr
+from glucoframe.plans.evaluation import recalibrate_probabilities
 from glucoframe.plans.preparation import feature_pipeline, prepare_or_reuse_dataset
-from glucoframe.plans.reduction import prepare_principal_components, select_features
-from glucoframe.plans.tuning import choose_thresholds, permutation_importance
+from glucoframe.plans.reduction import add_interactions, prepare_principal_components, select_features
+from glucoframe.plans.tuning import choose_thresholds, learning_curve, permutation_importance
 from glucoframe.sources import store
 
 
@@ -97,3 +98,66 @@ def test_places_are_a_permutation_and_unused_features_have_no_importance(spark,
     for r in found:
         assert r.importance == r.test_auc - r.shuffled_auc
         assert all(o.rank > r.rank for o in found if o.algorithm == r.algorithm and o.importance < r.importance)
+
+
+def test_partial_correlations_match_least_squares(spark, sf001, scratch):
+    found = add_interactions(spark, sf001, k=4, out_dir=scratch).collect()
+    rows = {r[KEY]: r for r in feature_pipeline(spark, sf001).collect()}
+    train = [r for r in rows.values() if r.split == "train"]
+    x, y = np.array([r.features for r in train]), np.array([r.label for r in train])
+    design = np.column_stack([np.ones(len(x)), x])
+
+    def left(v):
+        return v - design @ np.linalg.lstsq(design, v, rcond=None)[0]
+    assert len({(r.feature_a, r.feature_b) for r in found}) == 210
+    for r in found:
+        a, b = FEATURES.index(r.feature_a), FEATURES.index(r.feature_b)
+        rest = left(x[:, a] * x[:, b])
+        assert a < b and (r.partial_correlation is None) == (rest.std() < 1e-5)
+        if r.partial_correlation is not None:
+            assert r.partial_correlation == pytest.approx(np.corrcoef(rest, left(y))[0, 1], abs=1e-6)
+    sizes = [abs(r.partial_correlation) for r in found if r.partial_correlation is not None]
+    assert sizes == sorted(sizes, reverse=True) and [r.selected for r in found] == [r.rank <= 4 for r in found]
+    pairs = [(FEATURES.index(r.feature_a), FEATURES.index(r.feature_b)) for r in found[:4]]
+    for r in store.read_data(spark, f"{scratch}/interactions").collect():
+        own = rows[r[KEY]].features
+        assert r.features == pytest.approx([*own, *[own[a] * own[b] for a, b in pairs]])
+
+
+def test_recalibration_is_the_best_monotone_fit(spark, scratch):
+    # Made-up scores of three runs, one of them without labelled validation rows.
+    rng = random.Random(8)
+    rows = []
+    for i in range(1_500):
+        run, score = ("a", "b", "unlabelled")[i % 3], float(rng.randrange(60))
+        label = None if run == "unlabelled" or i % 50 == 0 else float(rng.random() < score / 80)
+        rows += [(i, run, "mlp", i, label, score if i % 70 else float("inf"), score / 60, 1.0)] * (1 + (i % 40 == 0))
+    schema = "score_id long, run_id string, algorithm string, respondent_id long, label double, raw_score double, probability double, prediction double"
+    table = spark.createDataFrame(rows, schema).withColumn("scored_at", F.lit("2023-03-01").cast("timestamp"))
+    table.write.parquet(f"{scratch}/model_scores.parquet")
+    split = {r.respondent_id: r.split for r in table.select("respondent_id", split_name(split_bucket("respondent_id")).alias("split")).collect()}
+    used = {r[0]: r for r in rows if r[5] < float("inf")}.values()
+    found = recalibrate_probabilities(spark, scratch).collect()
+    assert sorted(r.score_id for r in found) == sorted(r[0] for r in used if split[r[3]] == "test")
+    for run in ("a", "b"):
+        learned = [(r[5], r[4]) for r in used if r[1] == run and split[r[3]] == "validation" and r[4] is not None]
+        scores = sorted({s for s, _ in learned})
+        # The best monotone fit at a score: over all starts up to it, the largest of the least means up to any end behind it.
+        sums = [(sum(y for s, y in learned if s == x), sum(s == x for s, _ in learned)) for x in scores]
+
+        def mean(i, j):
+            return sum(y for y, _ in sums[i:j + 1]) / sum(n for _, n in sums[i:j + 1])
+        fit = [max(min(mean(i, j) for j in range(k, len(scores))) for i in range(k + 1)) for k in range(len(scores))]
+        for r in found:
+            if r.run_id == run:
+                assert r.calibrated_probability == pytest.approx(np.interp(r.probability * 60, scores, fit))
+    assert all(r.calibrated_probability is None for r in found if r.run_id == "unlabelled")
+
+
+def test_learning_curve_shares_are_nested(spark, sf001):
+    found = learning_curve(spark, sf001, shares=(0.25, 1.0), algorithms=("logistic_regression", "random_forest")).collect()
+    train = prepare_or_reuse_dataset(spark, sf001).where("split = 'train'")
+    sizes = {share: train.where(split_bucket(KEY) < 7000 * share).count() for share in (0.25, 1.0)}
+    assert sizes[1.0] == train.count()
+    assert sorted((r.algorithm, r.share, r.train_rows) for r in found) == [(a, s, sizes[s]) for a in ("logistic_regression", "random_forest") for s in (0.25, 1.0)]
+    assert all(0.5 < r.train_auc <= 1 and 0 <= r.test_auc <= 1 and r.train_time > 0 for r in found)

@@ -26,6 +26,7 @@ CASES = [
     (prof.split_assignment, prof.SPLIT_ASSIGNMENT_SQL),
     (prof.split_sizes, prof.SPLIT_SIZES_SQL),
     (prof.split_class_balance, prof.SPLIT_CLASS_BALANCE_SQL),
+    (prof.split_overlap, prof.SPLIT_OVERLAP_SQL),
     (prof.split_feature_balance, prof.SPLIT_FEATURE_BALANCE_SQL),
     (prof.feature_correlation_matrix, prof.FEATURE_CORRELATION_MATRIX_SQL),
     (prof.assemble_features, prof.ASSEMBLE_FEATURES_SQL),
