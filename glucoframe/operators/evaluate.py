@@ -20,13 +20,14 @@ from glucoframe.operators.sizing import materialize
 CONFUSION = ("tp", "tn", "fp", "fn")
 
 
-def distinct_scored(scores: DataFrame, id_col: str = "score_id", label_col: str = "label") -> DataFrame:
+def distinct_scored(scores: DataFrame, ids: Sequence[str] = ("score_id", "run_id"), label_col: str = "label") -> DataFrame:
     """Scored rows counted once per id, with NULL labels dropped.
 
     Copies of one id are identical, so ``dropDuplicates`` keeps any one; it runs as a partial
-    aggregate, so a heavily repeated id collapses before the shuffle.
+    aggregate, so a heavily repeated id collapses before the shuffle. The run is part of the id:
+    as a key its name stays in a hash aggregate, while any other text would have to be sorted.
     """
-    return scores.where(F.col(label_col).isNotNull()).dropDuplicates([id_col])
+    return scores.where(F.col(label_col).isNotNull()).dropDuplicates(list(ids))
 
 
 def confusion_counts(scored: DataFrame, group_cols: Sequence[str], label_col: str = "label",
