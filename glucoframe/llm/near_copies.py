@@ -38,6 +38,10 @@ FIRST_CANDIDATES, MORE_CANDIDATES = 4, 64
 BUFFERED_PAIRS = 1 << 20
 NODE_ROWS = 32
 TASK_MEMBERS = 4_096
+# Classes of a block from which on it is cut by the size of their sets.
+BANDED_MEMBERS = 512
+# Ratio of sizes that a band spans: a little more than the 4/3 by which similar sets differ at most.
+BAND = 1.34
 # For every so many shingles of a set, a similar set shares one more of its rare ones.
 SHINGLES_PER_BLOCK = 40
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -219,9 +223,10 @@ def verify(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
     return sent.repartition("a", "part").sortWithinPartitions("a", "part", "place").mapInPandas(compare, "a long, b long")
 
 
-def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows of ``points`` in different components that may be similar, by an R-tree, and
-    the most that they can share of the sum of their sizes.
+    the most that they can share of the sum of their sizes. Pairs without a row at ``home`` are
+    found elsewhere.
 
     Rows are packed into nodes in order of their size, the first by which similar sets agree. Those
     that ask are packed apart, and two nodes without any are not compared.
@@ -239,7 +244,8 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray)
         for j in k + np.flatnonzero((asking[k] | asking[k:]) & (q * bound >= p * (smallest[k] + smallest[k:]))):
             others = nodes[j]
             shared = np.minimum(points[rows][:, None], points[others]).sum(axis=2)
-            x, y = np.nonzero((q * shared >= p * (size[rows][:, None] + size[others])) & (component[rows][:, None] != component[others]))
+            x, y = np.nonzero((q * shared >= p * (size[rows][:, None] + size[others])) & (component[rows][:, None] != component[others])
+                              & (home[rows][:, None] | home[others]))
             left.append(rows[x])
             right.append(others[y])
             share.append(shared[x, y] / (size[rows[x]] + size[others[y]]))
@@ -249,15 +255,23 @@ def candidate_pairs(points: np.ndarray, component: np.ndarray, asks: np.ndarray)
 def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
     """Candidates b for classes a, in another component: a, b, n (shingles whose blocks they share) and place.
 
-    ``blocks`` holds shingle, class, root (its component), weight (of the block), linked, asks and point. Of two classes the
+    ``blocks`` holds shingle, class, root (its component), weight (of the block), linked, asks, size and point. Of two classes the
     one without links asks for the other, else the smaller one. Each class that asks gets its
     ``most`` + 1 most promising candidates, so a last place beyond ``most`` tells that there are more.
-    A large block is cut into tiles, and each task searches one pair of tiles.
+
+    Similar sets are of similar size. So a large block is cut into bands of sizes, and a class looks for
+    partners in its own band, its home, and visits the next. A band that is still too large is cut
+    into tiles, and each task searches one pair of tiles.
     """
+    large = blocks.groupBy("shingle").agg((F.count("*") > BANDED_MEMBERS).alias("large"))
+    band = F.floor(F.log("size") / np.log(BAND))
+    visits = F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    blocks = blocks.join(large, "shingle").withColumn("visited", F.explode(visits)).withColumns({
+        "home": ~F.col("large") | (F.col("visited") == band), "shingle": F.xxhash64("shingle", "visited")})
     tiles = blocks.groupBy("shingle").agg(F.ceil(F.count("*") / TASK_MEMBERS).alias("tiles"))
     rows = blocks.join(tiles, "shingle").withColumn("own", F.pmod("class", "tiles"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "weight", "linked", "asks", "point")
+    rows = rows.select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "root", "weight", "linked", "asks", "home", "point")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame()
@@ -277,9 +291,9 @@ def index_blocks(blocks: DataFrame, most: int) -> DataFrame:
         found, buffered = [pd.DataFrame({"tile": np.zeros(0, int), "a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "share": np.zeros(0), "n": np.zeros(0, int)})], 0
         if len(rows):
             points = np.frombuffer(b"".join(rows["point"]), np.uint16).reshape(-1, GROUPS)
-            names, roots, weights, linked, asks = (rows[c].to_numpy() for c in ("class", "root", "weight", "linked", "asks"))
+            names, roots, weights, linked, asks, home = (rows[c].to_numpy() for c in ("class", "root", "weight", "linked", "asks", "home"))
             for begin, end in zip(starts, [*starts[1:], len(rows)]):
-                x, y, share = candidate_pairs(points[begin:end], roots[begin:end], asks[begin:end])
+                x, y, share = candidate_pairs(points[begin:end], roots[begin:end], asks[begin:end], home[begin:end])
                 if len(x):
                     x, y = x + begin, y + begin
                     turned = (linked[x] > linked[y]) | ((linked[x] == linked[y]) & (names[x] > names[y]))
@@ -349,7 +363,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     # Who asks whom must not change between rounds, so it goes by the links known before the first.
     linked = roots.select(F.col("node").alias("class"), F.lit(True).alias("linked"))
-    points = store(classes.select("class", "point").join(linked, "class", "left").withColumns({"linked": F.coalesce("linked", F.lit(False)), "asks": F.lit(True)}))
+    points = store(classes.select("class", F.col("n").alias("size"), "point").join(linked, "class", "left").withColumns({"linked": F.coalesce("linked", F.lit(False)), "asks": F.lit(True)}))
     most = FIRST_CANDIDATES
     while True:
         found = store(index_blocks(blocks.join(points, "class"), most))

@@ -41,7 +41,9 @@ def test_chat_round_trip(spark):
     assert later and all(w["formatted"].startswith("<|system|>\nBe brief &amp; kind.") for w in later)
 
 
-def test_near_copies_match_brute_force(spark, odd_documents):
+@pytest.mark.parametrize("banded_members", [near_copies.BANDED_MEMBERS, 1])
+def test_near_copies_match_brute_force(spark, odd_documents, monkeypatch, banded_members):
+    monkeypatch.setattr(near_copies, "BANDED_MEMBERS", banded_members)
     rng, rows = random.Random(5), []
     for family in range(12):
         text = words(family, rng.choice([4, 6, 30, 120]))
