@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,17 +61,59 @@ def feature_label_correlation(df: DataFrame, features: Sequence[str], label: str
     return unpivot_rows(wide, [], items)
 
 
+def merged_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together; see :func:`pair_moments`."""
+    n1, n2, apart = first[0], second[0], second[1] - first[1]
+    n = n1 + n2
+    weight = n1 * n2 / np.maximum(n, 1)
+    return np.stack([n, np.where(n1 > 0, first[1] + apart * n2 / np.maximum(n, 1), second[1]),
+                     first[2] + second[2] + apart**2 * weight, first[3] + second[3] + apart * apart.T * weight])
+
+
+def pair_moments(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """For each pair (i, j) of columns, over the rows that have both: number of rows, mean of i, sum
+    of its squared deviations, and sum of the products of both deviations."""
+    # Seen from a value of its own, a constant column has deviations of exactly 0.
+    start = values[present.argmax(axis=0), np.arange(values.shape[1])] * present.any(axis=0)
+    moved, present = np.where(present, values - start, 0.0), present.astype(float)
+    n, sums = present.T @ present, moved.T @ present
+    mean = sums / np.maximum(n, 1)
+    return np.stack([n, start[:, None] + mean, (moved**2).T @ present - sums * mean, moved.T @ moved - mean * sums.T])
+
+
 def pairwise_correlation(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every pair (a before b in the given order); NULL when either
-    feature is constant. All pairs are aggregates of one pass over ``df``."""
-    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
-    aggs = [F.var_pop(f).alias(f"_v{i}") for i, f in enumerate(features)]
-    aggs += [F.corr(features[i], features[j]).alias(f"_c{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-    wide = wide.select(*[F.when((F.col(f"_v{i}") > 0) & (F.col(f"_v{j}") > 0), F.col(f"_c{i}_{j}")).alias(f"_c{i}_{j}")
-                         for i, j in pairs])
-    items = [({"feature_a": features[i], "feature_b": features[j]}, {"correlation": f"_c{i}_{j}"}) for i, j in pairs]
-    return unpivot_rows(wide, [], items)
+    """Pearson correlation of every pair (a before b in the given order) over the rows that have both;
+    NULL when either feature is constant.
+
+    One pass over ``df``: each task sums up its batches as small matrices, one cell for each pair,
+    and only these are brought together.
+    """
+    k = len(features)
+    none = np.zeros((4, k, k))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = none
+        for batch in batches:
+            if batch.num_rows:
+                values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+                found = merged_moments(found, pair_moments(np.where(present, values, 0.0), present))
+        yield pa.RecordBatch.from_pydict({"moments": pa.array([found.tobytes()], pa.binary())})
+
+    def correlations(parts: pd.Series) -> pd.Series:
+        rows = []
+        for part in parts:
+            _, _, squares, products = reduce(merged_moments, (np.frombuffer(p).reshape(none.shape) for p in part), none)
+            rows.append([products[i, j] / np.sqrt(squares[i, j] * squares[j, i]) if squares[i, j] and squares[j, i] else None
+                         for i, j in combinations(range(k), 2)])
+        return pd.Series(rows)
+
+    parts = df.select(*[F.col(f).cast("double") for f in features]).mapInArrow(summed, "moments binary")
+    # The list is gathered first, so that an empty table has its pairs as well.
+    found = parts.agg(F.collect_list("moments").alias("parts")).select(F.pandas_udf(correlations, "array<double>")("parts").alias("found"))
+    pairs = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.get("found", F.lit(at)).alias("correlation"))
+             for at, (a, b) in enumerate(combinations(features, 2))]
+    return found.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
 
 
 def feature_values_long(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
