@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucoframe.operators import evaluate as ev
+from glucoframe.operators import models as mdl
 from glucoframe.plans import training as tr
 from glucoframe.plans.preparation import prepare_or_reuse_dataset
 
@@ -96,3 +97,9 @@ def test_select_model_on_validation_chooses_one(spark, sf01):
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
     best = max(rows, key=lambda r: (r.validation_auc, [-ord(c) for c in r.algorithm]))
     assert next(r for r in rows if r.chosen).algorithm == best.algorithm
+
+
+@pytest.mark.parametrize("rows", [100, 950_000, 9_500_000, 57_000_000])
+def test_more_train_rows_make_more_tasks_instead_of_larger_ones(rows):
+    assert mdl.train_partitions(rows, 12) >= 12
+    assert rows / mdl.train_partitions(rows, 12) <= 200_000
