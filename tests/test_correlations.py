@@ -1,12 +1,16 @@
 """Correlations of all pairs of columns."""
 
+import os
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from glucoframe.operators.profile import pairwise_correlation
+from glucoframe.operators.profile import merged_moments, pair_moments, pairwise_correlation
 
 
 def test_pairs_are_summed_up_by_task_and_not_as_one_aggregate_each(spark):
@@ -29,3 +33,9 @@ def test_correlation_uses_the_rows_that_have_both_values(spark):
     for r in pairwise_correlation(rows.repartition(3), ["a", "b", "c"]).collect():
         assert r.correlation == pytest.approx(rows.agg(F.corr(r.feature_a, r.feature_b)).first()[0])
     assert [r.correlation for r in pairwise_correlation(rows.limit(0), ["a", "b"]).collect()] == [None]
+
+
+def test_executors_need_no_copy_of_the_package(scratch):
+    load = "import pickle, sys; [f.__name__ for f in pickle.load(sys.stdin.buffer)]"
+    elsewhere = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((merged_moments, pair_moments)), cwd=scratch, env=elsewhere, check=True)
