@@ -68,6 +68,27 @@ def test_near_copies_match_brute_force(spark, odd_documents):
     assert {r["component_id"] for r in near_copies.near_copies(big).collect()} == {(1 << 53) + 1, None}
 
 
+def test_texts_that_share_a_long_passage_are_no_candidates(spark):
+    def own(seed, n):
+        return [f"{seed}x{k}" for k in range(n)]
+    texts = [" ".join(own("shared", 1_200) + own(i, 800)) for i in range(40)]
+    texts.append(" ".join(own("shared", 1_200) + own(0, 700) + own("end", 100)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    described = near_copies.describe(documents).where("slot is null").selectExpr(
+        "doc_id as class", "doc_id as root", "1L as shingle", "1L as weight", "false as linked", "true as asks", "point")
+    assert [(r["a"], r["b"]) for r in near_copies.index_blocks(described, 4).collect()] == [(0, 40)]
+
+
+def test_a_set_that_many_ask_for_is_sent_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUFFERED_BYTES", 100)
+    documents = spark.createDataFrame([(i, " ".join(words(1, 60)) + f" end{i}") for i in range(20)], "doc_id long, text string")
+    classes = near_copies.describe(documents).where("slot is null").select("doc_id", "class").cache()
+    names = {r["doc_id"]: r["class"] for r in classes.collect()}
+    pairs = {(names[i], names[0]) for i in range(1, 20)}
+    found = near_copies.verify(documents, classes, spark.createDataFrame(list(pairs), "a long, b long"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(pairs)
+
+
 def test_lines_within_one_word_go(spark):
     line = "a b c d e f g h"
     rows = [(1, f"{line}\nshort\n\n{line} i"), (2, f"x b c d e f g h\nshort\nb c d e f g h a\n{line}"), (3, None), (4, "")]
