@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from glucoframe.llm import chat, decontaminate, html_text, lines, mixing, near_copies, neighbours, quality, sharding, toxicity
+from glucoframe.llm import chat, common, decontaminate, html_text, lines, mixing, near_copies, neighbours, quality, sharding, toxicity
 
 VOCABULARY = [a + b for a in "ba be bi bo bu da de di do du".split() for b in "ka ke ki ko ku la le li lo lu".split()]
 
@@ -89,6 +90,19 @@ def test_a_set_that_many_ask_for_is_sent_in_portions(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == sorted(pairs)
 
 
+def test_stored_rows_leave_no_shuffled_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("|").split("|") if "shuffle_" in f}
+    before, setting = shuffled(), spark.conf.get(common.DROP_SHUFFLED)
+    stored = common.store(spark.range(1_000).repartition(3, "id"))
+    for _ in range(50):  # Spark deletes them in the background
+        if shuffled() - before:
+            time.sleep(0.2)
+    assert not shuffled() - before and spark.conf.get(common.DROP_SHUFFLED) == setting
+    assert stored.count() == 1_000
+
+
 def test_lines_within_one_word_go(spark):
     line = "a b c d e f g h"
     rows = [(1, f"{line}\nshort\n\n{line} i"), (2, f"x b c d e f g h\nshort\nb c d e f g h a\n{line}"), (3, None), (4, "")]
