@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from glucoframe.operators import evaluate as ev
-from glucoframe.operators.prefix import prefix_sums
+from glucoframe.operators.prefix import ordered_pairs, prefix_sums
 
 # Small hand-checked case: (label, prediction, score), with tied scores.
 TIES = [(1, 1, .9), (1, 1, .7), (0, 1, .7), (1, 0, .4), (0, 0, .4), (1, 0, .3),
@@ -77,6 +77,17 @@ def test_prefix_sums_match_brute_force(spark):
         assert got[(g, x)] == want
 
 
+def test_ordered_pairs_match_brute_force(spark):
+    rnd = random.Random(8)
+    pool = [0.0, 1.0, 2.0, 0.5, -1.0, -2.0, 1e-300, -1e300, float("inf"), float("-inf"), 1.0 + 1e-15, 1.0000001, 2.0 - 1e-15]
+    rows = [(g, x, rnd.randint(0, 5), rnd.randint(0, 5)) for g in ("a", None) for x in pool + [rnd.uniform(-4, 4) for _ in range(40)]]
+    df = spark.createDataFrame([*rows, ("none usable", None, 0, 0)], "g string, x double, p long, n long")
+    got = {r.g: (r.pairs, r.upper, r.lower) for r in ordered_pairs(df, ["g"], "x", "p", "n").collect()}
+    assert got.pop("none usable") == (0, 0, 0)
+    assert got == {g: (sum(p * n * ((x > y) + (x == y) / 2) for h, x, p, _ in rows if h == g for k, y, _, n in rows if k == g),
+                       *(sum(r[i] for r in rows if r[0] == g) for i in (2, 3))) for g in ("a", None)}
+
+
 def test_auc_matches_brute_force_random(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 1), 0, round(rnd.gauss(0, 1), 1)) for _ in range(400)]

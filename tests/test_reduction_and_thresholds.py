@@ -13,6 +13,7 @@ from glucoframe.operators.association import chi_square, chi_square_tail
 from glucoframe.operators.models import to_vectors
 from glucoframe.operators.order import placed
 from glucoframe.plans import training as tr
+from glucoframe.plans import tuning
 from glucoframe.plans.evaluation import recalibrate_probabilities
 from glucoframe.plans.preparation import feature_pipeline, prepare_or_reuse_dataset
 from glucoframe.plans.reduction import add_interactions, prepare_principal_components, select_features
@@ -100,6 +101,20 @@ def test_places_are_a_permutation_and_unused_features_have_no_importance(spark,
         assert all(o.rank > r.rank for o in found if o.algorithm == r.algorithm and o.importance < r.importance)
 
 
+def test_importance_scores_only_rows_whose_value_changes(spark, sf001, monkeypatch):
+    score, scored = tuning.mdl.score, []
+
+    def counted(model, rows, **options):
+        scored.append(rows)
+        return score(model, rows, **options)
+    monkeypatch.setattr(tuning.mdl, "score", counted)
+    permutation_importance(spark, sf001).collect()
+    rows = tr.Splits(spark, sf001).split("test").count()
+    whole, changed = (part.count() for part in scored[:2])
+    equal = scored[0].select(F.sum(F.aggregate(F.zip_with("features", "given", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x))).first()[0]
+    assert len(scored) == 2 * 4 and whole == rows and changed == rows * len(FEATURES) - equal < rows * len(FEATURES)
+
+
 def test_partial_correlations_match_least_squares(spark, sf001, scratch):
     found = add_interactions(spark, sf001, k=4, out_dir=scratch).collect()
     rows = {r[KEY]: r for r in feature_pipeline(spark, sf001).collect()}
