@@ -3,6 +3,7 @@
 import hashlib
 import random
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -240,6 +241,25 @@ def test_shuffled_and_repeated_words_are_rejected(spark):
     assert not kept & {*range(300, 310), 400} and len(kept) >= 240
 
 
+def test_parts_hold_every_run_of_words_once(spark):
+    rows = [(1, "a b c d", 0), (2, "b c", 1), (3, None, 0), (4, " ", 0), (5, "a b c d", 0)]
+    texts = spark.createDataFrame(rows, "doc long, text string, half long")
+    asked = [r for part in range(quality.PARTS) for r in quality.asked_runs(texts, part).collect()]
+    assert {d: sum(r["doc"] == d for r in asked) for d in range(1, 6)} == {1: 18, 2: 12, 3: 0, 4: 0, 5: 18}
+    trusted = [r for part in range(quality.PARTS) for r in quality.trusted_runs(texts, part).select(
+        quality.run_key("u", "v", "w"), quality.run_key("v", "w"), quality.run_key("w")).collect()]
+    assert len(trusted) == 5 + 3 + 5 and {run for r in trusted for run in r} <= {r["run"] for r in asked}
+
+
+def test_word_model_deletes_its_tables(spark):
+    folder = Path(common.shared_root(spark).removeprefix("file:")) / "glucoframe/llm"
+    before = set(folder.glob("*"))
+    docs = spark.createDataFrame([(i, " ".join(words(i, 30)), "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert quality.classify_quality(docs, docs.select("doc_id")).count() == 20
+    left = [spark.read.parquet(str(path)).columns for path in set(folder.glob("*")) - before]
+    assert left and not [columns for columns in left if "w" in columns]
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf001)
